@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -51,6 +52,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 def _normalise(value):
     if value is None:
         return None
+    if isinstance(value, datetime.date) and not isinstance(value, datetime.datetime):
+        return datetime.datetime(value.year, value.month, value.day)
     if isinstance(value, float):
         if math.isnan(value):
             return None
