@@ -65,11 +65,12 @@ def delays_from(plans: DataFrame, latest: DataFrame) -> DataFrame:
         F.col("ct").alias("_ct"),
         F.col("code"),
         F.col("ingested_at"),
+        F.lit(True).alias("_won"),
     )
     joined = plans.select("stop_id", "c", "f", "n", "pt").join(change, "stop_id", "left")
     pt = parse_compact_time("pt")
     # No winner: the departure is as planned.  A winner with a malformed ct gives NULL.
-    ct = F.when(F.col("_ct").isNull(), pt).otherwise(parse_compact_time("_ct"))
+    ct = F.when(F.col("_won").isNull(), pt).otherwise(parse_compact_time("_ct"))
     parsed = joined.select("stop_id", "c", "f", "n", pt.alias("pt"), ct.alias("ct"), "code", "ingested_at")
     return parsed.withColumn("delay", minutes_between("pt", "ct")).select(*DELAY_COLUMNS)
 

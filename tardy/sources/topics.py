@@ -64,7 +64,15 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     reader = spark.readStream.schema(RECORD).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return reader.load(as_glob(path))
+
+
+def as_glob(path: str) -> str:
+    """A path as a glob, so a stream can watch a single file as well as a folder."""
+    if any(ch in path for ch in "*?[{"):
+        return path
+    head, _, tail = path.rstrip("/").rpartition("/")
+    return f"{head}/{{{tail}}}"
 
 
 def in_ranges(messages: DataFrame, ranges: OffsetRanges | None) -> DataFrame:
