@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "stations", "feed_responses", "plan_messages", "change_messages",
-    "timetable", "changes", "delays", "stop_documents",
+    "timetable", "changes", "delays", "stop_documents", "documents",
 )
 
 
