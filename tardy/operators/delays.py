@@ -55,7 +55,7 @@ def latest_change(changes: DataFrame) -> DataFrame:
     """
     usable = changes.filter(F.col("ct").isNotNull() & F.col("stop_id").isNotNull())
     return latest_by(usable.select("stop_id", "ct", "code", "ingested_at"),
-                     ["stop_id"], ["ingested_at", "ct", "code"])
+                     ["stop_id"], ["ingested_at", "ct", "code"]).select("stop_id", "ct", "code", "ingested_at")
 
 
 def delays_from(plans: DataFrame, latest: DataFrame) -> DataFrame:
