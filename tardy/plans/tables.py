@@ -59,8 +59,13 @@ def upsert_into(target_table: str, updates: DataFrame, current: DataFrame | None
     if current is None:
         store.create_if_absent(spark, target_table, ops.DELAYS_SCHEMA)
         current = store.read(spark, target_table)
-    merged = ops.keyed_upsert(current, updates)
-    return spark.read.parquet(store.write(merged, target_table))
+    # The key check and the merge both read the updates: compute them once.
+    updates = updates.persist()
+    try:
+        merged = ops.keyed_upsert(current, updates)
+        return spark.read.parquet(store.write(merged, target_table))
+    finally:
+        updates.unpersist()
 
 
 def purge_tables(tt: DataFrame, ch: DataFrame, timetable_table: str, changes_table: str,

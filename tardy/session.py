@@ -17,10 +17,27 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+# Settings for large clusters: many initial shuffle partitions that adaptive
+# execution coalesces to ~128 MB each, skewed partitions split, input splits
+# of 256 MB, and broadcasts only for sides measured below 64 MB.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "tardy",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or get a session with the settings the jobs rely on."""
+                  extra: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create or get a session with the settings the jobs rely on.
+
+    ``cluster`` adds :data:`CLUSTER_SETTINGS` for runs over very large tables.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -33,6 +50,8 @@ def build_session(master: str | None = None, app_name: str = "tardy",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
+    if cluster:
+        conf.update(CLUSTER_SETTINGS)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
