@@ -37,6 +37,13 @@ def delay_counts(rows: DataFrame, by: str) -> DataFrame:
 
 
 def _summary_from_counts(counts: DataFrame) -> DataFrame:
+    """Per group: counts, extremes, mean, quartiles, moments and the (d, cnt) list.
+
+    The list holds one entry per distinct delay of the group, so its length
+    is bounded by the range of delay minutes, not by the number of rows;
+    fences, whiskers and densities are evaluated on it without another
+    pass over the rows.
+    """
     q = F.percentile("d", F.array(*[F.lit(p) for p in QUARTILES]), F.col("cnt"))
     return counts.groupBy("grp").agg(
         F.sum("cnt").alias("stops"),
@@ -47,10 +54,11 @@ def _summary_from_counts(counts: DataFrame) -> DataFrame:
         F.sum(F.col("d").cast("double") * F.col("cnt")).alias("_s1"),
         F.sum(F.col("d").cast("double") * F.col("d") * F.col("cnt")).alias("_s2"),
         F.sum(F.when(F.col("d") < 0, F.col("cnt")).otherwise(0)).alias("early"),
+        F.collect_list(F.struct("d", "cnt")).alias("_hist"),
     ).select(
         "grp", "stops", "min_delay", "max_delay", F.col("mean_delay").cast("double").alias("mean_delay"),
         F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
-        "_s1", "_s2", "early",
+        "_s1", "_s2", "early", "_hist",
     ).withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
                  ).withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
 
@@ -68,20 +76,15 @@ def distribution(rows: DataFrame, by: str) -> DataFrame:
 
 def box_summary(rows: DataFrame, by: str) -> DataFrame:
     """Distribution plus box-plot fences, whiskers and outlier counts per group."""
-    counts = delay_counts(rows, by)
-    s = _summary_from_counts(counts)
-    fences = s.select(F.col("grp").alias("_g"), "_lo", "_hi")
-    inside = (F.col("d") >= F.col("_lo")) & (F.col("d") <= F.col("_hi"))
-    # One row per group on the right: its size is the number of groups.
-    whiskers = counts.join(F.broadcast(fences), F.col("grp").eqNullSafe(F.col("_g"))).groupBy(
-        F.col("_g")).agg(
-        F.min(F.when(inside, F.col("d"))).alias("lower_whisker"),
-        F.max(F.when(inside, F.col("d"))).alias("upper_whisker"),
-        F.sum(F.when(~inside, F.col("cnt")).otherwise(0)).alias("outliers"))
-    out = s.join(whiskers, F.col("grp").eqNullSafe(F.col("_g")))
-    return out.select(_group_col(by).alias(by), "stops", "min_delay", "max_delay", "mean_delay",
-                      "q1", "median", "q3", "lower_whisker", "upper_whisker",
-                      F.col("outliers").cast("bigint").alias("outliers"))
+    s = _summary_from_counts(delay_counts(rows, by))
+    lo, hi = F.col("_lo"), F.col("_hi")
+    inside = F.filter("_hist", lambda x: (x["d"] >= lo) & (x["d"] <= hi))
+    outside = F.filter("_hist", lambda x: (x["d"] < lo) | (x["d"] > hi))
+    return s.select(
+        _group_col(by).alias(by), "stops", "min_delay", "max_delay", "mean_delay", "q1", "median", "q3",
+        F.array_min(F.transform(inside, lambda x: x["d"])).alias("lower_whisker"),
+        F.array_max(F.transform(inside, lambda x: x["d"])).alias("upper_whisker"),
+        F.aggregate(outside, F.lit(0).cast("bigint"), lambda acc, x: acc + x["cnt"]).alias("outliers"))
 
 
 def category_summary(rows: DataFrame, by: str) -> DataFrame:
@@ -107,30 +110,31 @@ def delay_outliers(rows: DataFrame, by: str) -> DataFrame:
 
 
 def delay_density(rows: DataFrame, by: str, points: int = 50) -> DataFrame:
-    """Kernel density of ``delay`` per group on an even grid of ``points`` values."""
-    counts = delay_counts(rows, by)
-    s = _summary_from_counts(counts)
+    """Kernel density of ``delay`` per group on an even grid of ``points`` values.
+
+    Each grid point sums the kernel over the group's (d, cnt) list, so the
+    rows are read once and nothing is joined.
+    """
+    s = _summary_from_counts(delay_counts(rows, by))
     n = F.col("stops").cast("double")
     sd = F.when(n > 1, F.sqrt(F.greatest(
         (F.col("_s2") - F.col("_s1") * F.col("_s1") / n) / (n - 1), F.lit(0.0))))
     iqr = F.col("q3") - F.col("q1")
     raw_h = F.lit(0.9) * F.when(sd.isNull(), F.lit(None)).otherwise(F.least(sd, iqr / 1.34)) * F.pow(n, -0.2)
     h = F.when(raw_h.isNull() | (raw_h == 0), F.lit(1.0)).otherwise(raw_h)
-    params = s.select(F.col("grp").alias("_g"), n.alias("_n"), h.alias("_h"),
+    params = s.select("grp", "_hist", n.alias("_n"), h.alias("_h"),
                       F.col("min_delay").cast("double").alias("_min"),
                       F.col("max_delay").cast("double").alias("_max"))
-    grid = params.select("*", F.posexplode(F.array_repeat(F.lit(0), points)).alias("point", "_z")).select(
-        "_g", "_n", "_h", "point",
-        (F.col("_min") - 2 * F.col("_h") + F.col("point") * (F.col("_max") - F.col("_min") + 4 * F.col("_h"))
-         / (points - 1)).alias("x"))
-    # The grid holds groups x points rows, a bound fixed by the parameters.
-    pairs = counts.join(F.broadcast(grid), F.col("grp").eqNullSafe(F.col("_g")))
-    u = (F.col("x") - F.col("d")) / F.col("_h")
-    kernel = F.col("cnt") * F.exp(-(u * u) / 2)
-    dens = pairs.groupBy("grp", "point", "x", "_n", "_h").agg(F.sum(kernel).alias("_k"))
-    return dens.select(
+    grid = params.select("*", F.posexplode(F.array_repeat(F.lit(0), points)).alias("point", "_z")).withColumn(
+        "x", F.col("_min") - 2 * F.col("_h") + F.col("point") * (F.col("_max") - F.col("_min") + 4 * F.col("_h"))
+        / (points - 1))
+    x, h_col = F.col("x"), F.col("_h")
+    kernel_sum = F.aggregate(
+        "_hist", F.lit(0.0),
+        lambda acc, e: acc + e["cnt"] * F.exp(-((x - e["d"]) / h_col) * ((x - e["d"]) / h_col) / 2))
+    return grid.select(
         F.col("grp").cast("string").alias("grp"), F.col("point").cast("int").alias("point"), "x",
-        (F.col("_k") / (F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
+        (kernel_sum / (F.col("_n") * h_col * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
 
 
 def delay_histogram(rows: DataFrame, width: int = 1) -> DataFrame:
