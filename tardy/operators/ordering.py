@@ -9,6 +9,11 @@ counts (one row per partition, a size bounded by the partition count) turn
 local numbers into global positions.  A group's numbers are its global
 positions minus the position of its first row, found with a partial-
 aggregated ``min``.
+
+The sorted, locally numbered rows are checkpointed to the session's
+checkpoint folder before they are used: the numbering depends on how the
+sort laid rows out over partitions, so every consumer must read the same
+materialised layout, also when an executor is lost and work is redone.
 """
 
 from __future__ import annotations
@@ -18,17 +23,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tardy.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
 def sequence_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                     name: str = "seq") -> DataFrame:
     """Add ``name`` = 1, 2, ... per group of ``keys`` following ``order``."""
+    checkpoint_root(df.sparkSession)
     key_cols = [F.col(k).asc_nulls_first() for k in keys]
     ranked = (df.orderBy(*key_cols, *order)
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
-              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+              .checkpoint(eager=True))
     counts = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         "_part",
