@@ -328,6 +328,20 @@ def stream_dedup(spark: SparkSession, root: str, delay: str = "1 hour") -> DataF
     return _drain_to_table(spark, deduped, "dedup")
 
 
+def stream_watermark(spark: SparkSession, root: str, delay: str = "0 seconds") -> DataFrame:
+    """Both topics as one stream with a watermark on the message time.
+
+    The watermark bounds the state that removes redelivered copies of a
+    message (same topic, partition and offset); a message older than the
+    watermark when it arrives is dropped as late.
+    """
+    use_utc(spark)
+    stream = topics.file_stream(spark, f"{root.rstrip('/')}/{{plan_messages,change_messages}}.parquet")
+    unique = (stream.withWatermark("timestamp", delay)
+              .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+    return _drain_to_table(spark, unique.select("topic", "partition", "offset", "timestamp"), "watermark")
+
+
 def resumable_drain(spark: SparkSession, root: str) -> DataFrame:
     """The change topic drained twice from one checkpoint: the second run adds nothing."""
     use_utc(spark)
@@ -385,6 +399,11 @@ WHERE ingested_at >= (SELECT max(ingested_at) FROM changes) - INTERVAL 24 HOUR O
 
 STREAM_DEDUP_SQL = "SELECT DISTINCT * FROM timetable"
 
+STREAM_WATERMARK_SQL = """
+SELECT DISTINCT topic, partition, "offset", timestamp
+FROM (SELECT * FROM plan_messages UNION ALL SELECT * FROM change_messages)
+"""
+
 PREVIEW_LIMIT_SQL = """
 SELECT * FROM changes
 ORDER BY ingested_at DESC NULLS LAST, stop_id ASC NULLS LAST, ct DESC NULLS LAST, code DESC NULLS LAST

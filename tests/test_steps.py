@@ -17,6 +17,7 @@ CASES = [
     (steps.retention_purge, steps.RETENTION_PURGE_SQL),
     (steps.stream_dedup, steps.STREAM_DEDUP_SQL),
     (steps.preview_limit, steps.PREVIEW_LIMIT_SQL),
+    (steps.stream_watermark, steps.STREAM_WATERMARK_SQL),
 ]
 
 
