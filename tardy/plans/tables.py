@@ -28,14 +28,17 @@ TTL = dt.timedelta(hours=24)
 STAGING_COLUMNS = ("source", "stop_id", "c", "f", "n", "pt", "ct", "code", "ingested_at")
 
 
-def _newest_staged(tt: DataFrame, ch: DataFrame) -> Column:
-    """The newest staging time, as a scalar subquery: the default "now" of a replay."""
+def _newest_staged(tt: DataFrame, ch: DataFrame) -> dt.datetime | None:
+    """The newest staging time: the default "now" of a replay (one value to the driver)."""
     return tt.select("ingested_at").unionByName(ch.select("ingested_at")).agg(
-        F.max("ingested_at")).scalar()
+        F.max("ingested_at")).first()[0]
 
 
 def _cutoff(tt: DataFrame, ch: DataFrame, now: dt.datetime | None, ttl: dt.timedelta) -> Column:
-    return ops.cutoff_column(now if now is not None else _newest_staged(tt, ch), ttl)
+    now = now if now is not None else _newest_staged(tt, ch)
+    if now is None:
+        return F.lit(None).cast("timestamp")
+    return ops.cutoff_column(now, ttl)
 
 
 def staging_union(tt: DataFrame, ch: DataFrame) -> DataFrame:

@@ -72,14 +72,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-written tables.
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint dir) when the
-    cluster names one.  Only when neither is set, as in local runs and
-    tests, a fresh folder is created and registered as the checkpoint dir.
+    cluster names one.  Only when neither is set in a local session, as in
+    tests, a fresh folder is created and registered as the checkpoint dir;
+    on a cluster a missing setting is an error, since a machine-local
+    folder would not be shared by the executors.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = root.get() if root.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="tardy-checkpoints-")
         spark.conf.set(_CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
