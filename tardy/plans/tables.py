@@ -20,7 +20,7 @@ from tardy.operators import tables as ops
 from tardy.operators.ingest import backfill_rows
 from tardy.plans.sql import COMPUTE_DELAYS_SQL
 from tardy.session import scratch_path, use_utc
-from tardy.sources import store
+from tardy.sources import history, store
 from tardy.sources.tables import changes, delays, read_table, timetable
 from tardy.sources.topics import OffsetRanges
 
@@ -51,26 +51,31 @@ def staging_union(tt: DataFrame, ch: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def upsert_into(target_table: str, updates: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    """Upsert ``updates`` into the delay history kept at ``target_table``.
+def upsert_into(history_table: str, updates: DataFrame) -> DataFrame:
+    """Upsert ``updates`` into the delay history kept at ``history_table``.
 
-    Creates the table with its nine typed columns if absent, rejects NULL
-    or repeated update keys before writing anything, and writes the merged
-    table as the new snapshot.
+    Rejects NULL or repeated update keys before anything is written, creates
+    the history with its nine typed columns if absent, and replaces only the
+    partitions that receive a row (see :mod:`tardy.sources.history`).
     """
     spark = updates.sparkSession
-    if current is None:
-        store.create_if_absent(spark, target_table, ops.DELAYS_SCHEMA)
-        current = store.read(spark, target_table)
-    # The key check and the merge both read the updates: compute them once.
-    updates = updates.persist()
+    updates = updates.select(*ops.DELAYS_SCHEMA.fieldNames()).persist()
     try:
-        merged = ops.keyed_upsert(current, updates)
-        return spark.read.parquet(store.write(merged, target_table))
+        ops.check_update_keys(updates, ["stop_id"])
+        if not store.exists(spark, history_table):
+            history.create_history(spark.createDataFrame([], ops.DELAYS_SCHEMA), history_table)
+        return history.upsert_history(updates, history_table).select(*ops.DELAYS_SCHEMA.fieldNames())
     finally:
         updates.unpersist()
 
 
+def seed_history(spark: SparkSession, root: str, purpose: str) -> str:
+    """A history table in the checkpoint folder holding the folder's current delays."""
+    table = f"{scratch_path(spark, purpose)}/delays"
+    history.create_history(delays(spark, root).select(*ops.DELAYS_SCHEMA.fieldNames()), table)
+    return table
+
+
 def purge_tables(tt: DataFrame, ch: DataFrame, timetable_table: str, changes_table: str,
                  cutoff: Column) -> tuple[DataFrame, DataFrame]:
     """Rewrite both staging tables without rows staged strictly before ``cutoff``."""
@@ -84,8 +89,7 @@ def upsert_delays(spark: SparkSession, root: str) -> DataFrame:
     """Upsert freshly computed delays into the history: new stops inserted, others replaced."""
     use_utc(spark)
     updates = delay_ops.compute_delays(timetable(spark, root), changes(spark, root))
-    target = f"{scratch_path(spark, 'upsert')}/delays"
-    return upsert_into(target, updates, current=delays(spark, root))
+    return upsert_into(seed_history(spark, root, "upsert"), updates)
 
 
 def purge_staging(spark: SparkSession, root: str, now: dt.datetime | None = None,
@@ -106,12 +110,25 @@ def refresh_delays(spark: SparkSession, root: str, now: dt.datetime | None = Non
                    ttl: dt.timedelta = TTL) -> DataFrame:
     """The hourly refresh: recompute, let stored changes compete, upsert, then purge staging."""
     use_utc(spark)
-    tt, ch, stored = timetable(spark, root), changes(spark, root), delays(spark, root)
-    out = scratch_path(spark, "refresh")
-    updates = ops.refreshed_delays(tt, ch, stored)
-    new_delays = upsert_into(f"{out}/delays", updates, current=stored)
-    purge_tables(tt, ch, f"{out}/timetable", f"{out}/changes", _cutoff(tt, ch, now, ttl))
-    return new_delays
+    tt, ch = timetable(spark, root), changes(spark, root)
+    table = seed_history(spark, root, "refresh")
+    return run_refresh(spark, tt, ch, table, f"{table}_staging", now, ttl)
+
+
+def run_refresh(spark: SparkSession, tt: DataFrame, ch: DataFrame, history_table: str, staging_out: str,
+                now: dt.datetime | None = None, ttl: dt.timedelta = TTL) -> DataFrame:
+    """One refresh over staged plans and changes into the history at ``history_table``.
+
+    The stored change of every recomputed stop competes with the staged
+    ones, the result is upserted, and the purged staging tables are written
+    as new snapshots under ``staging_out``.  Returns the new history.
+    """
+    if not store.exists(spark, history_table):
+        history.create_history(spark.createDataFrame([], ops.DELAYS_SCHEMA), history_table)
+    stored = history.read_history(spark, history_table).select(*ops.DELAYS_SCHEMA.fieldNames())
+    new_history = upsert_into(history_table, ops.refreshed_delays(tt, ch, stored))
+    purge_tables(tt, ch, f"{staging_out}/timetable", f"{staging_out}/changes", _cutoff(tt, ch, now, ttl))
+    return new_history
 
 
 def backfill_staging(spark: SparkSession, root: str,

@@ -80,3 +80,23 @@ def test_snapshot_store_reads_newest_complete(spark):
     store.write(spark.range(5).withColumn("x", F.lit(2)), table)
     assert store.read(spark, table).count() == 5
     assert len(store.snapshots(spark, table)) == 3
+
+
+def test_history_upsert_touches_only_needed_partitions(spark):
+    import os
+
+    from tardy.sources import history
+    table = tempfile.mkdtemp(prefix="history-") + "/delays"
+    rows = [("a", dt.datetime(2024, 1, 5, 8, 0), 1.0), ("b", dt.datetime(2024, 2, 5, 8, 0), 2.0),
+            ("c", None, None)]
+    df = spark.createDataFrame(rows, "stop_id string, pt timestamp_ntz, delay double")
+    history.create_history(df, table)
+    january = os.path.join(table, "part_period=2024-01")
+    before = sorted(os.listdir(january))
+    # "b" moves to March but stays in its February partition; "d" is new; NULL pt has its own partition.
+    updates = spark.createDataFrame([("b", dt.datetime(2024, 3, 1, 8, 0), 5.0), ("d", dt.datetime(2024, 3, 2), 0.0),
+                                     ("c", None, 7.0)], "stop_id string, pt timestamp_ntz, delay double")
+    out = history.upsert_history(updates, table)
+    got = {r.stop_id: (r.delay, r.part_period) for r in out.collect()}
+    assert got == {"a": (1.0, "2024-01"), "b": (5.0, "2024-02"), "c": (7.0, None), "d": (0.0, "2024-03")}
+    assert sorted(os.listdir(january)) == before
