@@ -25,10 +25,13 @@ def test_date_filter_reaches_the_scan(spark, root):
     assert "PushedFilters: [IsNotNull(pt), GreaterThanOrEqual(pt" in text
 
 
-def test_stop_choice_reaches_both_scans(spark, root):
-    from tardy.operators.delays import stop_revision_timeline
+def test_stop_choice_reaches_the_scans(spark, root):
+    from tardy.operators.delays import latest_plans, stop_revision_timeline
     df = stop_revision_timeline(timetable(spark, root), changes(spark, root), ["a", "b"])
-    assert plan_text(df).count("In(stop_id, [a,b])") >= 2
+    # The numbered changes come from a checkpoint; the plan side is scanned in this plan.
+    assert "In(stop_id, [a,b])" in plan_text(df)
+    plans = latest_plans(timetable(spark, root).filter("stop_id IN ('a', 'b')"))
+    assert "In(stop_id, [a,b])" in plan_text(plans)
 
 
 def test_report_reads_only_needed_columns(spark, root):
