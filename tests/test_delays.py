@@ -17,6 +17,7 @@ def ts(batch: int) -> datetime:
 
 
 def test_golden_delays(spark):
+    # Made-up plans and changes; each stop pins one rule of the delay computation.
     plans_rows = [
         ("g1", "RE", "N", "1", "2403010800", ts(0)),
         ("g2", "RE", "N", "1", "2403010810", ts(0)),

@@ -27,6 +27,7 @@ def test_time_parsing_rules(spark):
 
 
 def test_change_message_shapes(spark):
+    # Made-up change messages, one per shape the feed sends, plus broken ones.
     values = ['{"@id":"m1","dp":{"@ct":"2403010805","m":{"@c":"10"}}}',
               '{"@id":"m2","dp":{"@ct":"2403010806","m":[{"@c":"10"},{"@c":"11"}]}}',
               '{"@id":"m3","dp":{"@ct":"2403010807"}}',
@@ -65,6 +66,7 @@ def test_xml_plan_example(spark):
 
 def test_repeats_are_dropped_within_a_batch_only(spark):
     base = tempfile.mkdtemp(prefix="dedup-")
+    # A made-up change message sent twice in one batch and once in the next.
     x = '{"@id":"x","dp":{"@ct":"2403010805"}}'
     target = ing.IngestTarget(f"{base}/changes", f"{base}/quarantine", f"{base}/checkpoint")
     _messages(spark, [x, x]).coalesce(1).write.parquet(f"{base}/src/b=1")
