@@ -97,6 +97,17 @@ def change_fields(record: Column) -> list[Column]:
             last_code(record["dp"]["m"]).alias("code")]
 
 
+def string_leaf(parsed: Column, path: str, fallback: Column) -> Column:
+    """The text at ``path`` of a parsed (variant) record, NULL unless it is a JSON string.
+
+    ``fallback`` is used when the variant parser rejected a document that
+    the schema decoder accepted (for example one with a repeated key).
+    """
+    leaf = F.try_variant_get(parsed, path, "variant")
+    strict = F.when(F.schema_of_variant(leaf) == "STRING", F.try_variant_get(parsed, path, "string"))
+    return F.when(parsed.isNull(), fallback).otherwise(strict)
+
+
 def is_json_object_text(text: Column | str) -> Column:
     """True when the text is a JSON object (checked by the variant parser)."""
     return F.try_parse_json(_col(text)).isNotNull() & _col(text).rlike(r"^\s*\{")

@@ -74,3 +74,14 @@ def test_repeats_are_dropped_within_a_batch_only(spark):
     _messages(spark, [x]).coalesce(1).write.parquet(f"{base}/src/b=2")
     ing.run_until_done(ing.start_change_ingest(file_stream(spark, f"{base}/src/*"), target))
     assert spark.read.parquet(target.table).count() == 2
+
+
+def test_non_string_leaves_decode_to_null(spark):
+    # Made-up plan messages whose leaves are not all strings.
+    values = ['{"@id": 5, "tl": {"@c": "S", "@n": 42}, "dp": {"@pt": "2403010800"}}',
+              '{"@id": "a", "tl": {"@c": ["x"]}, "dp": {"@pt": null}}',
+              '{"@id": "b", "@id": "c", "tl": {"@c": "RE"}}']
+    rows = msg_ops.decode_plan_messages(_messages(spark, values, "timetable")).orderBy("offset").collect()
+    assert [(r.stop_id, r.c, r.n, r.pt) for r in rows] == [
+        (None, "S", None, "2403010800"), ("a", None, None, None), (rows[2].stop_id, "RE", None, None)]
+    assert rows[2].stop_id in ("b", "c") and all(r.corrupt is None for r in rows)
