@@ -49,19 +49,24 @@ def malformed_times(timetable: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def revision_churn(changes: DataFrame) -> DataFrame:
-    """How often each stop's change was revised and how far its changed time moved."""
+    """How often each stop's change was revised and how far its changed time moved.
+
+    Three aggregation levels, (stop, ct, code) -> (stop, ct) -> stop, each
+    with fixed-width buffers, so distinct counts need no row expansion and
+    every level is reduced map-side.
+    """
+    per_pair = changes.filter(F.col("stop_id").isNotNull()).groupBy("stop_id", "ct", "code").agg(
+        F.count(F.lit(1)).alias("_rows"))
+    per_ct = per_pair.groupBy("stop_id", "ct").agg(
+        F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_pairs"))
     ct_ts = parse_compact_time("ct")
-    per_rev = changes.filter(F.col("stop_id").isNotNull()).groupBy("stop_id", "ct", "code").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.min(ct_ts).alias("_lo"),
-        F.max(ct_ts).alias("_hi"))
-    per_stop = per_rev.groupBy("stop_id").agg(
+    per_stop = per_ct.groupBy("stop_id").agg(
         F.sum("_rows").alias("rows"),
-        F.count(F.lit(1)).alias("revisions"),
-        F.count_distinct("ct").alias("distinct_ct"),
+        F.sum("_pairs").alias("revisions"),
+        F.count("ct").alias("distinct_ct"),
         F.sum(F.when(F.col("ct").isNull(), F.col("_rows")).otherwise(0)).alias("null_ct_rows"),
-        F.min("_lo").alias("_lo"),
-        F.max("_hi").alias("_hi"))
+        F.min(ct_ts).alias("_lo"),
+        F.max(ct_ts).alias("_hi"))
     return per_stop.select("stop_id", "rows", "revisions", "distinct_ct",
                            F.col("null_ct_rows").cast("bigint").alias("null_ct_rows"),
                            minutes_between("_lo", "_hi").alias("span_minutes"))
