@@ -1,10 +1,12 @@
 """Jobs that maintain the delay history and the staging tables.
 
 Each job reads the current tables, computes the new version with the
-operators of :mod:`tardy.operators.tables`, writes it as a new snapshot
-(see :mod:`tardy.sources.store`) and returns the written table.  The
-named jobs over a folder of tables write their snapshots under the
-session's checkpoint folder, so a run never touches its input folder.
+operators of :mod:`tardy.operators.tables` and writes it: the delay
+history in place, partition by partition (:mod:`tardy.sources.history`),
+the staging tables as new snapshots (:mod:`tardy.sources.store`).  The
+named jobs over a folder of tables first copy the folder's history into
+the session's checkpoint folder and write only there, so a run never
+touches its input folder.
 """
 
 from __future__ import annotations
@@ -25,7 +27,6 @@ from tardy.sources.tables import changes, delays, read_table, timetable
 from tardy.sources.topics import OffsetRanges
 
 TTL = dt.timedelta(hours=24)
-STAGING_COLUMNS = ("source", "stop_id", "c", "f", "n", "pt", "ct", "code", "ingested_at")
 
 
 def _newest_staged(tt: DataFrame, ch: DataFrame) -> dt.datetime | None:
