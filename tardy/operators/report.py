@@ -143,20 +143,31 @@ def earliest_departure(delays: DataFrame) -> DataFrame:
 
 @dataclass
 class DelayReport:
-    """Every report output fed from one persisted report frame.
+    """Every report output fed from one persisted frame.
 
-    The filtered frame is computed once and persisted; the histogram,
-    distributions, outliers, densities, facets and detail table all read it.
-    Call :meth:`release` when done.
+    The rows in the date range are enriched once and persisted; the type
+    and number filters are applied on top of that frame, and the
+    histogram, distributions, outliers, densities, detail table and the
+    cascading filter choices all read it.  Call :meth:`release` when done.
     """
 
-    rows: DataFrame
+    in_range: DataFrame
+    types: Sequence[str | None] | None = None
+    numbers: Sequence[int] | None = None
 
     @classmethod
     def build(cls, delays: DataFrame, start=None, end=None, types=None, numbers=None,
               storage: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> "DelayReport":
-        rows = report_rows(delays, start, end, types, numbers, keep_text_number=True)
-        return cls(rows.persist(storage))
+        in_range = enrich(date_range_filter(delays, start, end), keep_text_number=True)
+        return cls(in_range.persist(storage), types, numbers)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The filtered report rows (with ``n_text``, the train number as stored)."""
+        rows = train_type_filter(self.in_range, self.types)
+        if self.numbers:
+            rows = rows.filter(F.col("n").isin([int(x) for x in self.numbers]))
+        return rows
 
     def frame(self) -> DataFrame:
         return self.rows.select(*REPORT_COLUMNS)
@@ -180,5 +191,12 @@ class DelayReport:
         from tardy.operators.stats import delay_density
         return delay_density(self.rows, by, points)
 
+    def facets(self) -> DataFrame:
+        """Types within the range, then numbers within the chosen types."""
+        types = self.in_range.select(F.lit("c").alias("facet"), F.col("c").alias("value")).distinct()
+        numbers = train_type_filter(self.in_range, self.types).select(
+            F.lit("n").alias("facet"), F.col("n").cast("string").alias("value")).distinct()
+        return types.unionByName(numbers)
+
     def release(self) -> None:
-        self.rows.unpersist()
+        self.in_range.unpersist()

@@ -83,3 +83,23 @@ def test_filters_edge_rules(spark):
     assert ids(rep.train_type_filter(df, ["S", None])) == ["a", "b", "d"]
     assert ids(rep.train_number_filter(df, [])) == ["a", "b", "c", "d"]
     assert ids(rep.train_number_filter(df, [1])) == ["a", "d"]
+
+
+def test_one_persisted_frame_feeds_every_output(spark, root):
+    from tardy.sources.tables import delays
+    d = delays(spark, root)
+    args = dict(start="2023-01-01", end="2024-06-30", types=["S", "RE", None], numbers=None)
+    report = rep.DelayReport.build(d, **args)
+    try:
+        direct = rep.report_rows(d, args["start"], args["end"], args["types"], keep_text_number=True)
+        assert sorted(report.frame().collect()) == sorted(direct.select(*rep.REPORT_COLUMNS).collect())
+        assert sorted(report.histogram(5).collect()) == sorted(stats.delay_histogram(direct, 5).collect())
+        assert sorted(report.distribution("month").collect()) == sorted(stats.box_summary(direct, "month").collect())
+        assert sorted(report.outliers("year").collect()) == sorted(stats.delay_outliers(direct, "year").collect())
+        assert report.density("weekday").count() == 7 * 50
+        facets = {(r.facet, r.value) for r in report.facets().collect()}
+        want = {(r.facet, r.value) for r in rep.facet_values(d, args["start"], args["end"], args["types"]).collect()}
+        assert facets == want
+        assert report.in_range.is_cached
+    finally:
+        report.release()
