@@ -19,7 +19,8 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 # Settings for large clusters: many initial shuffle partitions that adaptive
 # execution coalesces to ~128 MB each, skewed partitions split, input splits
-# of 256 MB, and broadcasts only for sides measured below 64 MB.
+# of 256 MB, broadcasts only for sides measured below 64 MB, and streaming
+# state kept in RocksDB on local disk instead of the executor heap.
 CLUSTER_SETTINGS = {
     "spark.sql.shuffle.partitions": "4000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
@@ -28,6 +29,9 @@ CLUSTER_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
