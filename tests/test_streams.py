@@ -98,3 +98,14 @@ def test_interval_join_bounds_and_release(spark):
     got = sorted((r.stop_id, r.right_ts is not None) for r in read_joined(spark, f"{base}/out").collect()
                  if not r.stop_id.startswith("end"))
     assert got == [("1", True), ("2", True), ("3", False), ("4", False)]
+
+
+def test_memory_preview_is_queryable(spark):
+    from tardy.streaming.preview import to_memory_table
+    root = data_root("sf0.001")
+    query = to_memory_table(file_stream(spark, f"{root}/change_messages.parquet").select("partition", "offset"),
+                            "change_preview")
+    query.processAllAvailable()
+    query.stop()
+    assert spark.table("change_preview").count() == duck(root).execute(
+        "SELECT count(*) FROM change_messages").fetchall()[0][0]
