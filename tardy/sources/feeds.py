@@ -97,3 +97,20 @@ def fetch(requests: DataFrame, base_url: str, transport: Transport | None = None
                 {"status": "Int32", "request_id": "int64", "station_eva": "int64"})
 
     return cols.mapInPandas(run, RESPONSE_SCHEMA)
+
+
+def read_stop_files(spark, path: str) -> DataFrame:
+    """Stop elements of saved feed responses (XML files), one row per ``<s>``.
+
+    Spark's XML source splits the files by the ``s`` row tag, so a folder of
+    responses is read in parallel; the schema is explicit, which keeps digit
+    strings such as train numbers and times as text.
+    """
+    from tardy.functions.feed_xml import STOP
+    stops = (spark.read.format("xml").option("rowTag", "s").option("attributePrefix", "_")
+             .schema(STOP).load(path))
+    return stops.select(
+        F.col("_id").alias("stop_id"), F.col("_eva").alias("eva"),
+        F.col("tl._c").alias("c"), F.col("tl._f").alias("f"), F.col("tl._n").alias("n"),
+        F.col("dp._pt").alias("pt"), F.col("dp._ct").alias("ct"),
+        F.try_element_at(F.col("dp.m"), F.lit(-1))["_c"].alias("code"))

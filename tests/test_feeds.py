@@ -155,3 +155,26 @@ def test_recorded_fetch_rebuilds_paths(spark, root):
     assert len(rows) == duck(root).execute("SELECT count(*) FROM feed_responses").fetchall()[0][0]
     for r in rows:
         assert r.url.endswith(r.path)
+
+
+def test_read_saved_response_files(spark, root):
+    import os
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="responses-")
+    bodies = [b for _, _, _, status, b, _ in _responses(root) if status == 200 and _parse(b) is not None]
+    for i, body in enumerate(bodies):
+        with open(os.path.join(folder, f"r{i}.xml"), "w", encoding="utf-8") as fh:
+            fh.write(body)
+    def key(t):
+        return tuple((v is None, v or "") for v in t)
+    got = sorted(((r.stop_id, r.n, r.pt, r.ct, r.code) for r in src.read_stop_files(spark, folder).collect()),
+                 key=key)
+    want = []
+    for body in bodies:
+        for s in _parse(body).findall("s"):
+            tl, dp = s.find("tl"), s.find("dp")
+            ms = dp.findall("m") if dp is not None else []
+            want.append((s.get("id"), tl.get("n") if tl is not None else None,
+                         dp.get("pt") if dp is not None else None, dp.get("ct") if dp is not None else None,
+                         ms[-1].get("c") if ms else None))
+    assert got == sorted(want, key=key)
