@@ -8,7 +8,7 @@ from tardy.operators import report as rep
 from tardy.operators import stats
 from tardy.plans.sql import whole_number_sql
 from tardy.session import use_utc
-from tardy.sources.tables import delays
+from tardy.sources.tables import delays, read_table
 
 # Punctuality threshold of the monthly on-time share, in whole minutes late.
 ON_TIME_THRESHOLD = 5
@@ -115,6 +115,22 @@ def delay_by_journey_class(spark: SparkSession, root: str) -> DataFrame:
     return stats.category_summary(_rows(spark, root), "f")
 
 
+def delay_by_station(spark: SparkSession, root: str) -> DataFrame:
+    """Punctuality per station, for the stops whose station is known from its plan responses.
+
+    A stop's station is the one whose plan response listed it; stops never
+    seen in a stored plan response are not attributed to any station.
+    """
+    from tardy.operators.feeds import stop_stations
+    use_utc(spark)
+    located = stop_stations(read_table(spark, root, "feed_responses"))
+    rows = _rows(spark, root).join(located, "stop_id").withColumnRenamed("station_eva", "eva")
+    summary = stats.category_summary(rows, "eva")
+    names = read_table(spark, root, "stations").select("eva", "name")
+    return summary.join(names, "eva", "left").select(
+        "eva", "name", "stops", "mean_delay", "q1", "median", "q3", "max_delay", "early")
+
+
 def worst_trains(spark: SparkSession, root: str, k: int = 10, min_stops: int = 20) -> DataFrame:
     """Top train numbers by mean delay among those with enough departures."""
     use_utc(spark)

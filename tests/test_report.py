@@ -103,3 +103,38 @@ def test_one_persisted_frame_feeds_every_output(spark, root):
         assert report.in_range.is_cached
     finally:
         report.release()
+
+
+def test_delay_by_station_against_python(spark):
+    import statistics
+    import xml.etree.ElementTree as ET
+
+    from .conftest import duck
+    root = data_root("sf0.01")
+    con = duck(root)
+    station_of = {}
+    for feed, status, body, eva in con.execute(
+            "SELECT feed, status, body, station_eva FROM feed_responses").fetchall():
+        if feed != "plan" or status != 200 or body is None:
+            continue
+        try:
+            doc = ET.fromstring(body.encode("utf-8"))
+        except ET.ParseError:
+            continue
+        if doc.tag == "timetable":
+            for s in doc.findall("s"):
+                if s.get("id") is not None:
+                    station_of[s.get("id")] = eva
+    per = {}
+    for stop_id, delay in con.execute(
+            "SELECT stop_id, CAST(trunc(coalesce(delay, 0)) AS BIGINT) FROM delays WHERE pt IS NOT NULL").fetchall():
+        if stop_id in station_of:
+            per.setdefault(station_of[stop_id], []).append(delay)
+    got = {r.eva: r for r in plans.delay_by_station(spark, root).collect()}
+    assert set(got) == set(per)
+    for eva, ds in per.items():
+        r = got[eva]
+        assert r.stops == len(ds) and r.max_delay == max(ds)
+        assert abs(r.mean_delay - statistics.fmean(ds)) < 1e-9
+        q = statistics.quantiles(ds, n=4, method="inclusive") if len(ds) > 1 else [ds[0]] * 3
+        assert (round(r.q1, 6), round(r.median, 6), round(r.q3, 6)) == tuple(round(x, 6) for x in q)
