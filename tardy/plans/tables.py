@@ -126,7 +126,7 @@ def run_refresh(spark: SparkSession, tt: DataFrame, ch: DataFrame, history_table
     """
     if not store.exists(spark, history_table):
         history.create_history(spark.createDataFrame([], ops.DELAYS_SCHEMA), history_table)
-    stored = history.read_history(spark, history_table).select(*ops.DELAYS_SCHEMA.fieldNames())
+    stored = history.read_history(spark, history_table, ops.DELAYS_SCHEMA).select(*ops.DELAYS_SCHEMA.fieldNames())
     new_history = upsert_into(history_table, ops.refreshed_delays(tt, ch, stored))
     purge_tables(tt, ch, f"{staging_out}/timetable", f"{staging_out}/changes", _cutoff(tt, ch, now, ttl))
     return new_history

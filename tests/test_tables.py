@@ -100,3 +100,12 @@ def test_history_upsert_touches_only_needed_partitions(spark):
     got = {r.stop_id: (r.delay, r.part_period) for r in out.collect()}
     assert got == {"a": (1.0, "2024-01"), "b": (5.0, "2024-02"), "c": (7.0, None), "d": (0.0, "2024-03")}
     assert sorted(os.listdir(january)) == before
+
+
+def test_upsert_into_a_new_history(spark):
+    from tardy.plans.tables import upsert_into
+    table = tempfile.mkdtemp(prefix="fresh-") + "/delays"
+    rows = [("s1", "RE", "N", "1", dt.datetime(2024, 3, 1, 8, 0), dt.datetime(2024, 3, 1, 8, 5), "9",
+             dt.datetime(2024, 3, 1, 7, 0, tzinfo=dt.timezone.utc), 5.0)]
+    out = upsert_into(table, spark.createDataFrame(rows, ops.DELAYS_SCHEMA))
+    assert [(r.stop_id, r.delay) for r in out.collect()] == [("s1", 5.0)]
