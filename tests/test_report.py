@@ -138,3 +138,24 @@ def test_delay_by_station_against_python(spark):
         assert abs(r.mean_delay - statistics.fmean(ds)) < 1e-9
         q = statistics.quantiles(ds, n=4, method="inclusive") if len(ds) > 1 else [ds[0]] * 3
         assert (round(r.q1, 6), round(r.median, 6), round(r.q3, 6)) == tuple(round(x, 6) for x in q)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_quantiles_within_rank_error(spark, scale):
+    from .conftest import duck
+    root = data_root(scale)
+    values = {}
+    for month, d in duck(root).execute(
+            "SELECT strftime(pt, '%Y-%m'), CAST(trunc(coalesce(delay, 0)) AS BIGINT) FROM delays "
+            "WHERE pt IS NOT NULL").fetchall():
+        values.setdefault(month, []).append(d)
+    got = {r.month: r for r in plans.approx_delay_quantiles(spark, root).collect()}
+    assert set(got) == set(values)
+    for month, ds in values.items():
+        r = got[month]
+        assert r.stops == len(ds)
+        for p, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert v in ds
+            below = sum(x < v for x in ds) / len(ds)
+            at_or_below = sum(x <= v for x in ds) / len(ds)
+            assert below <= p + 0.01 and at_or_below >= p - 0.01
