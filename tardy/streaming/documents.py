@@ -4,9 +4,11 @@ Each run consumes the messages that arrived after the committed offsets
 (``availableNow`` with a checkpoint), keeps per (collection, ``@id``) the
 message latest by (timestamp, partition, offset), and replaces those
 documents whole.  Plan documents get the hour bucket of the run as an
-integer ``timestamp`` field.  The collection is kept in the snapshot
-store with the winning message's position, so a later run only replaces
-a document with a message that is newer than the one it came from.
+integer ``timestamp`` field.  Each document is stored with the position
+of the message it came from, so a later run only replaces a document with
+a newer message.  The collection is a history partitioned by the month a
+document was first seen (:mod:`tardy.sources.history`), so a run rewrites
+only the partitions of the documents it replaces or adds.
 """
 
 from __future__ import annotations
@@ -15,15 +17,25 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tardy.functions.messages import payload_text
 from tardy.functions.times import hour_bucket
 from tardy.operators.delays import latest_by
 from tardy.sources import store
+from tardy.sources.history import create_history, read_history, upsert_history
 
 TOPIC_COLLECTIONS = {"timetable": "timetable", "changes": "changes"}
 ORDER = ["_ts", "_partition", "_offset"]
 COLLECTION_COLUMNS = ["doc_id", "collection", "hour_bucket", "doc"]
+KEYS = ["collection", "doc_id"]
+SEEN = "_first_seen"
+STORED = T.StructType([
+    T.StructField("doc_id", T.StringType()), T.StructField("collection", T.StringType()),
+    T.StructField("hour_bucket", T.IntegerType()), T.StructField("doc", T.StringType()),
+    T.StructField("_ts", T.TimestampType()), T.StructField("_partition", T.IntegerType()),
+    T.StructField("_offset", T.LongType()), T.StructField(SEEN, T.TimestampType()),
+])
 
 
 def with_field(json_object: Column, name: str, value: Column) -> Column:
@@ -69,29 +81,46 @@ def seed_collection(documents: DataFrame) -> DataFrame:
                             F.lit(None).cast("int").alias("_partition"), F.lit(None).cast("long").alias("_offset"))
 
 
+def newer_than_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Incoming documents whose message is newer than the stored one (or that are new)."""
+    positions = stored.select(*KEYS, *[F.col(c).alias(f"_stored{c}") for c in ORDER]).join(
+        incoming.select(*KEYS), KEYS, "left_semi")
+    joined = incoming.join(positions, KEYS, "left")
+    newer = F.struct(*[F.col(c) for c in ORDER]) > F.struct(*[F.col(f"_stored{c}") for c in ORDER])
+    return joined.filter(F.col("_stored_ts").isNull() | newer).drop(*[f"_stored{c}" for c in ORDER])
+
+
+def _seed_rows(documents: DataFrame) -> DataFrame:
+    # Plan documents are placed by the hour bucket they were stored for.
+    seen = F.try_to_timestamp(F.format_string("%08d", F.col("hour_bucket")), F.lit("yyMMddHH"))
+    return seed_collection(documents).withColumn(SEEN, seen)
+
+
 def drain(messages: DataFrame, collection_table: str, checkpoint: str, run_at: dt.datetime,
           seed: DataFrame | None = None) -> DataFrame:
     """Consume the new messages of a streaming frame into the collection, then stop.
 
-    ``seed`` gives the collection's starting content when the table has
-    no snapshot yet.  Returns the collection after the run.
+    ``seed`` gives the collection's starting content when the table does
+    not exist yet.  Returns the collection after the run.
     """
     spark = messages.sparkSession
-    if store.latest_snapshot(spark, collection_table) is None:
-        start = seed_collection(seed) if seed is not None else None
-        if start is not None:
-            store.write(start, collection_table)
+    if not store.exists(spark, collection_table):
+        start = _seed_rows(seed) if seed is not None else spark.createDataFrame([], STORED)
+        create_history(start.select(*STORED.fieldNames()), collection_table, date_column=SEEN)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        incoming = latest_by(message_documents(batch, run_at), ["collection", "doc_id"], ORDER,
-                             ["hour_bucket", "doc"])
-        current = store.read(spark, collection_table)
-        merged = incoming if current is None else merge_documents(current, incoming)
-        store.write(merged, collection_table)
+        incoming = latest_by(message_documents(batch, run_at), KEYS, ORDER, ["hour_bucket", "doc"])
+        incoming = incoming.withColumn(SEEN, F.lit(run_at).cast("timestamp"))
+        stored = read_history(spark, collection_table, STORED)
+        fresh = newer_than_stored(incoming, stored).select(*STORED.fieldNames()).persist()
+        try:
+            upsert_history(fresh, collection_table, keys=KEYS, date_column=SEEN)
+        finally:
+            fresh.unpersist()
 
     query = (messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return store.read(spark, collection_table)
+    return read_history(spark, collection_table, STORED).select(*COLLECTION_COLUMNS, *ORDER)
