@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tardy.functions.times import month_name, weekday_name, year_text
 from tardy.functions.values import whole_minutes, whole_number
+from tardy.operators.stats import box_summary, delay_density, delay_histogram, delay_outliers
 
 REPORT_COLUMNS = ("stop_id", "c", "f", "n", "pt", "minute", "hour", "day",
                   "weekday", "month", "year", "delay")
@@ -176,19 +177,15 @@ class DelayReport:
         return detail_table(self.rows)
 
     def histogram(self, width: int = 1) -> DataFrame:
-        from tardy.operators.stats import delay_histogram
         return delay_histogram(self.rows, width)
 
     def distribution(self, by: str) -> DataFrame:
-        from tardy.operators.stats import box_summary
         return box_summary(self.rows, by)
 
     def outliers(self, by: str) -> DataFrame:
-        from tardy.operators.stats import delay_outliers
         return delay_outliers(self.rows, by)
 
     def density(self, by: str, points: int = 50) -> DataFrame:
-        from tardy.operators.stats import delay_density
         return delay_density(self.rows, by, points)
 
     def facets(self) -> DataFrame:
