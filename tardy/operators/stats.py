@@ -179,6 +179,15 @@ def on_time_share(rows: DataFrame, threshold: int) -> DataFrame:
     ).withColumn("share", F.col("on_time") / F.col("stops"))
 
 
+def monthly_by_category(rows: DataFrame, by: str, threshold: int) -> DataFrame:
+    """Per planned month and category: departures, mean delay and the on-time share."""
+    return rows.groupBy(year_month("pt").alias("month"), F.col(by)).agg(
+        F.count(F.lit(1)).alias("stops"),
+        F.avg("delay").alias("mean_delay"),
+        F.count(F.when(F.col("delay") <= int(threshold), 1)).alias("on_time"),
+    ).withColumn("share", F.col("on_time") / F.col("stops"))
+
+
 def worst_trains(rows: DataFrame, k: int = 10, min_stops: int = 20) -> DataFrame:
     """Top ``k`` train numbers by mean delay among those with at least ``min_stops`` rows."""
     per_number = (rows.select(whole_number("n").alias("n"), "delay")

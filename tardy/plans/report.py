@@ -149,6 +149,13 @@ def on_time_share(spark: SparkSession, root: str, threshold: int = ON_TIME_THRES
     return stats.on_time_share(stats.planned_rows(delays(spark, root)), threshold)
 
 
+def monthly_punctuality_by_train_type(spark: SparkSession, root: str,
+                                      threshold: int = ON_TIME_THRESHOLD) -> DataFrame:
+    """Monthly departures, mean delay and on-time share of every train type."""
+    use_utc(spark)
+    return stats.monthly_by_category(stats.planned_rows(delays(spark, root)), "c", threshold)
+
+
 def delay_code_summary(spark: SparkSession, root: str) -> DataFrame:
     """Delay statistics per message code of the winning change."""
     use_utc(spark)
@@ -302,6 +309,13 @@ SELECT strftime(pt, '%Y-%m') AS month, count(*) AS stops,
 FROM ({PLANNED_ROWS_SQL}) GROUP BY 1
 """
 
+MONTHLY_PUNCTUALITY_BY_TRAIN_TYPE_SQL = f"""
+SELECT strftime(pt, '%Y-%m') AS month, c, count(*) AS stops, avg(d) AS mean_delay,
+       count(*) FILTER (WHERE d <= {ON_TIME_THRESHOLD}) AS on_time,
+       count(*) FILTER (WHERE d <= {ON_TIME_THRESHOLD}) / count(*) AS share
+FROM ({PLANNED_ROWS_SQL}) GROUP BY 1, 2
+"""
+
 DELAY_CODE_SUMMARY_SQL = """
 SELECT code, count(*) AS stops, count(delay) AS with_delay, avg(delay) AS mean_delay,
        max(delay) AS max_delay

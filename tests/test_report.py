@@ -30,6 +30,7 @@ CASES = [
     (plans.daily_delay_summary, plans.DAILY_DELAY_SUMMARY_SQL),
     (plans.on_time_share, plans.ON_TIME_SHARE_SQL),
     (plans.delay_code_summary, plans.DELAY_CODE_SUMMARY_SQL),
+    (plans.monthly_punctuality_by_train_type, plans.MONTHLY_PUNCTUALITY_BY_TRAIN_TYPE_SQL),
 ]
 
 
