@@ -350,7 +350,7 @@ def resumable_drain(spark: SparkSession, root: str) -> DataFrame:
     for _ in range(2):
         ing.run_until_done(ing.start_change_ingest(
             topics.file_stream(spark, table_path(root, "change_messages")), target))
-    return spark.read.parquet(target.table).drop("batch")
+    return spark.read.parquet(target.table).drop("batch", "ingest_date")
 
 
 # Reference statements (DuckDB) --------------------------------------------------------------
