@@ -109,3 +109,20 @@ def test_upsert_into_a_new_history(spark):
              dt.datetime(2024, 3, 1, 7, 0, tzinfo=dt.timezone.utc), 5.0)]
     out = upsert_into(table, spark.createDataFrame(rows, ops.DELAYS_SCHEMA))
     assert [(r.stop_id, r.delay) for r in out.collect()] == [("s1", 5.0)]
+
+
+def test_interrupted_swap_is_finished_by_the_next_upsert(spark):
+    from tardy.sources import history
+    table = tempfile.mkdtemp(prefix="swap-") + "/h"
+    df = spark.createDataFrame([("a", dt.datetime(2024, 1, 5), 1.0)], "stop_id string, pt timestamp_ntz, delay double")
+    history.create_history(df, table)
+    # A staged copy whose swap "crashed" before it started: the marker is still pending.
+    staged = tempfile.mkdtemp(prefix="staged-") + "/s"
+    fixed = spark.createDataFrame([("a", dt.datetime(2024, 1, 5), 9.0, "2024-01")],
+                                  "stop_id string, pt timestamp_ntz, delay double, part_period string")
+    fixed.write.partitionBy("part_period").parquet(staged)
+    store.write_text(spark, f"{table}/_swap", "pending " + staged)
+    updates = spark.createDataFrame([("b", dt.datetime(2024, 2, 1), 2.0)], "stop_id string, pt timestamp_ntz, delay double")
+    out = {r.stop_id: r.delay for r in history.upsert_history(updates, table).collect()}
+    assert out == {"a": 9.0, "b": 2.0}
+    assert store.read_text(spark, f"{table}/_swap") == "done"
