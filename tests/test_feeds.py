@@ -178,3 +178,23 @@ def test_read_saved_response_files(spark, root):
                          dp.get("pt") if dp is not None else None, dp.get("ct") if dp is not None else None,
                          ms[-1].get("c") if ms else None))
     assert got == sorted(want, key=key)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_published_messages_decode_to_the_stop_records(spark, scale):
+    from pyspark.sql import functions as F
+
+    from tardy.functions import messages as msg
+    root = data_root(scale)
+    records = plans.xml_stop_records(spark, root)
+    published = plans.publish_feed_stops(spark, root)
+    plan = F.col("_p")
+    change = F.col("_c")
+    decoded = published.select(
+        "request_id", "position", msg.decode_plan("value").alias("_p"), msg.decode_change("value").alias("_c")
+    ).select("request_id", "position", plan["@id"].alias("stop_id"), change["@eva"].alias("eva"),
+             plan["tl"]["@c"].alias("c"), plan["tl"]["@f"].alias("f"), plan["tl"]["@n"].alias("n"),
+             plan["dp"]["@pt"].alias("pt"), change["dp"]["@ct"].alias("ct"),
+             msg.last_code(change["dp"]["m"]).alias("code"))
+    assert records.count() == decoded.count()
+    assert records.exceptAll(decoded).count() == 0 and decoded.exceptAll(records).count() == 0
