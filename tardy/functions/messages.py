@@ -106,8 +106,3 @@ def string_leaf(parsed: Column, path: str, fallback: Column) -> Column:
     leaf = F.try_variant_get(parsed, path, "variant")
     strict = F.when(F.schema_of_variant(leaf) == "STRING", F.try_variant_get(parsed, path, "string"))
     return F.when(parsed.isNull(), fallback).otherwise(strict)
-
-
-def is_json_object_text(text: Column | str) -> Column:
-    """True when the text is a JSON object (checked by the variant parser)."""
-    return F.try_parse_json(_col(text)).isNotNull() & _col(text).rlike(r"^\s*\{")

@@ -8,7 +8,6 @@ cluster's shared checkpoint folder, read from ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -97,14 +96,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> str:
-    """Create a local folder if the path is local; remote stores need none."""
-    if is_local_path(path):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path

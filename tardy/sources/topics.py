@@ -27,8 +27,6 @@ RECORD = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
-TOPIC_TABLES = {"timetable": "plan_messages", "changes": "change_messages"}
-
 OffsetRanges = Mapping[int, tuple[int | None, int | None]]
 
 
