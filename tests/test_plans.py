@@ -38,3 +38,10 @@ def test_report_reads_only_needed_columns(spark, root):
     text = plan_text(report_jobs.delay_by_hour(spark, root))
     assert "ReadSchema: struct<pt:timestamp_ntz,delay:double>" in text
     assert "Python" not in text
+
+
+def test_box_plot_reads_the_rows_once(spark, root):
+    text = plan_text(report_jobs.delay_by_weekday(spark, root))
+    assert text.count("FileScan parquet") == 1
+    text = plan_text(report_jobs.delay_density(spark, root))
+    assert text.count("FileScan parquet") == 1 and "BroadcastNestedLoopJoin" not in text
