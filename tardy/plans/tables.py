@@ -52,7 +52,7 @@ def staging_union(tt: DataFrame, ch: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def upsert_into(history_table: str, updates: DataFrame) -> DataFrame:
+def upsert_into(history_table: str, updates: DataFrame, granularity: str = "month") -> DataFrame:
     """Upsert ``updates`` into the delay history kept at ``history_table``.
 
     Rejects NULL or repeated update keys before anything is written, creates
@@ -64,8 +64,10 @@ def upsert_into(history_table: str, updates: DataFrame) -> DataFrame:
     try:
         ops.check_update_keys(updates, ["stop_id"])
         if not store.exists(spark, history_table):
-            history.create_history(spark.createDataFrame([], ops.DELAYS_SCHEMA), history_table)
-        return history.upsert_history(updates, history_table).select(*ops.DELAYS_SCHEMA.fieldNames())
+            history.create_history(spark.createDataFrame([], ops.DELAYS_SCHEMA), history_table,
+                                   granularity=granularity)
+        return history.upsert_history(updates, history_table, granularity=granularity).select(
+            *ops.DELAYS_SCHEMA.fieldNames())
     finally:
         updates.unpersist()
 
@@ -117,17 +119,20 @@ def refresh_delays(spark: SparkSession, root: str, now: dt.datetime | None = Non
 
 
 def run_refresh(spark: SparkSession, tt: DataFrame, ch: DataFrame, history_table: str, staging_out: str,
-                now: dt.datetime | None = None, ttl: dt.timedelta = TTL) -> DataFrame:
+                now: dt.datetime | None = None, ttl: dt.timedelta = TTL, granularity: str = "month") -> DataFrame:
     """One refresh over staged plans and changes into the history at ``history_table``.
 
     The stored change of every recomputed stop competes with the staged
     ones, the result is upserted, and the purged staging tables are written
-    as new snapshots under ``staging_out``.  Returns the new history.
+    as new snapshots under ``staging_out``.  ``granularity`` ("month" or
+    "day") sets the partitions of a history created by this run.  Returns
+    the new history.
     """
     if not store.exists(spark, history_table):
-        history.create_history(spark.createDataFrame([], ops.DELAYS_SCHEMA), history_table)
+        history.create_history(spark.createDataFrame([], ops.DELAYS_SCHEMA), history_table,
+                               granularity=granularity)
     stored = history.read_history(spark, history_table, ops.DELAYS_SCHEMA).select(*ops.DELAYS_SCHEMA.fieldNames())
-    new_history = upsert_into(history_table, ops.refreshed_delays(tt, ch, stored))
+    new_history = upsert_into(history_table, ops.refreshed_delays(tt, ch, stored), granularity)
     purge_tables(tt, ch, f"{staging_out}/timetable", f"{staging_out}/changes", _cutoff(tt, ch, now, ttl))
     return new_history
 

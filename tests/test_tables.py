@@ -126,3 +126,15 @@ def test_interrupted_swap_is_finished_by_the_next_upsert(spark):
     out = {r.stop_id: r.delay for r in history.upsert_history(updates, table).collect()}
     assert out == {"a": 9.0, "b": 2.0}
     assert store.read_text(spark, f"{table}/_swap") == "done"
+
+
+def test_refresh_into_a_daily_history(spark, root):
+    from tardy.plans.tables import run_refresh
+    from tardy.sources.tables import changes, timetable
+    base = tempfile.mkdtemp(prefix="daily-")
+    out = run_refresh(spark, timetable(spark, root), changes(spark, root), f"{base}/delays", f"{base}/staging",
+                      granularity="day")
+    import os
+    periods = [d for d in os.listdir(f"{base}/delays") if d.startswith("part_period=")]
+    assert periods and all(len(d.split("=", 1)[1]) == 10 for d in periods if "HIVE_DEFAULT" not in d)
+    assert out.count() == out.select("stop_id").distinct().count()
