@@ -109,3 +109,12 @@ def test_memory_preview_is_queryable(spark):
     query.stop()
     assert spark.table("change_preview").count() == duck(root).execute(
         "SELECT count(*) FROM change_messages").fetchall()[0][0]
+
+
+def test_console_preview_runs_and_stops(spark, capsys):
+    from tardy.streaming.preview import to_console
+    root = data_root("sf0.001")
+    query = to_console(file_stream(spark, f"{root}/plan_messages.parquet").select("partition", "offset"), rows=3)
+    query.processAllAvailable()
+    query.stop()
+    assert query.exception() is None and query.lastProgress["numInputRows"] > 0
