@@ -25,6 +25,33 @@ def delay_report(spark: SparkSession, root: str) -> DataFrame:
     return _rows(spark, root).select(*rep.REPORT_COLUMNS)
 
 
+def export_report(spark: SparkSession, root: str, out: str, start=None, end=None, types=None,
+                  numbers=None, width: int = 1) -> dict[str, str]:
+    """Write every report output for one set of filters, all fed from one persisted frame.
+
+    Returns the folder of each output: the report frame, detail table,
+    histogram, box plots and outliers per hour, weekday, month and year,
+    densities per grouping, and the cascading filter choices.
+    """
+    use_utc(spark)
+    report = rep.DelayReport.build(delays(spark, root), start, end, types, numbers)
+    outputs = {"frame": report.frame(), "detail": report.detail(), "histogram": report.histogram(width),
+               "facets": report.facets()}
+    for by in rep.GROUPINGS:
+        outputs[f"distribution_{by}"] = report.distribution(by)
+        outputs[f"outliers_{by}"] = report.outliers(by)
+        outputs[f"density_{by}"] = report.density(by)
+    written = {}
+    try:
+        for name, frame in outputs.items():
+            path = f"{out.rstrip('/')}/{name}"
+            frame.write.mode("overwrite").parquet(path)
+            written[name] = path
+    finally:
+        report.release()
+    return written
+
+
 def date_range_filter(spark: SparkSession, root: str) -> DataFrame:
     """Delay rows planned from the earliest planned date up to today."""
     use_utc(spark)

@@ -160,3 +160,16 @@ def test_approx_quantiles_within_rank_error(spark, scale):
             below = sum(x < v for x in ds) / len(ds)
             at_or_below = sum(x <= v for x in ds) / len(ds)
             assert below <= p + 0.01 and at_or_below >= p - 0.01
+
+
+def test_export_writes_every_output(spark):
+    import tempfile
+    root = data_root("sf0.001")
+    out = tempfile.mkdtemp(prefix="report-")
+    written = plans.export_report(spark, root, out, types=["S", "RE"])
+    assert {"frame", "detail", "histogram", "facets", "distribution_weekday", "density_year"} <= set(written)
+    frame = spark.read.parquet(written["frame"])
+    assert frame.count() == spark.read.parquet(written["detail"]).count()
+    assert {r.c for r in frame.select("c").distinct().collect()} <= {"S", "RE"}
+    hist = spark.read.parquet(written["histogram"]).agg({"stops": "sum"}).collect()[0][0]
+    assert hist == frame.count()
