@@ -3,11 +3,11 @@
 Plan records look like ``{"@id", "tl": {"@f", "@c", "@n", ...}, "dp": {"@pt", ...}}``;
 change records like ``{"@id", "@eva", "dp": {"@ct", "m": ...}}`` where ``m``
 is absent, one message object, or an array of message objects (oldest
-first).  Decoding uses ``from_json`` against narrow schemas, so unknown
-fields are skipped and only the needed leaves are materialised; a value
-that is not a JSON object lands in a corrupt-record column instead of
-failing the job.  ``m`` is first kept as raw JSON text and decoded a second
-time as an array, which accepts both of its shapes.
+first).  A value is accepted if it is one JSON object and nothing else
+(:func:`json_object`); other values land in a corrupt-record field instead of
+failing the job.  The branches ``tl`` and ``dp`` are decoded on their own, so a
+branch of another shape gives NULL fields, not a lost record.  ``m`` is kept as
+raw JSON text and decoded as an array, which accepts both of its shapes.
 """
 
 from __future__ import annotations
@@ -18,26 +18,13 @@ from pyspark.sql import types as T
 
 CORRUPT = "_corrupt"
 
-PLAN_RECORD = T.StructType([
-    T.StructField("@id", T.StringType()),
-    T.StructField("tl", T.StructType([
-        T.StructField("@f", T.StringType()),
-        T.StructField("@c", T.StringType()),
-        T.StructField("@n", T.StringType()),
-    ])),
-    T.StructField("dp", T.StructType([T.StructField("@pt", T.StringType())])),
-    T.StructField(CORRUPT, T.StringType()),
-])
 
-CHANGE_RECORD = T.StructType([
-    T.StructField("@id", T.StringType()),
-    T.StructField("@eva", T.StringType()),
-    T.StructField("dp", T.StructType([
-        T.StructField("@ct", T.StringType()),
-        T.StructField("m", T.StringType()),
-    ])),
-    T.StructField(CORRUPT, T.StringType()),
-])
+def _texts(*names: str) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+
+
+PLAN_BRANCHES = {"tl": _texts("@f", "@c", "@n"), "dp": _texts("@pt")}
+CHANGE_BRANCHES = {"dp": _texts("@ct", "m")}
 
 MESSAGE = T.StructType([
     T.StructField("@id", T.StringType()),
@@ -47,7 +34,7 @@ MESSAGE = T.StructType([
     T.StructField("@ts-tts", T.StringType()),
 ])
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_STRICT = {"allowSingleQuotes": "false"}
 
 
 def _col(c: Column | str) -> Column:
@@ -59,14 +46,42 @@ def payload_text(raw: Column | str) -> Column:
     return F.make_valid_utf8(_col(raw).cast("string"))
 
 
+def json_values(text: Column | str) -> Column:
+    """The JSON values in a text as an array of texts, NULL if it is not valid JSON.
+
+    The text is read as the inside of an array, so anything before or after a value shows.
+    """
+    return F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), T.ArrayType(T.StringType()), _STRICT)
+
+
+def is_json(text: Column | str) -> Column:
+    """Whether a text is exactly one JSON value."""
+    return F.coalesce(F.size(json_values(text)) == 1, F.lit(False))
+
+
+def json_object(text: Column | str) -> Column:
+    """The text of a value that is one JSON object, NULL for anything else."""
+    values = json_values(text)
+    return F.when(_col(text).rlike(r"\A[ \t\r\n]*\{") & (F.size(values) == 1), values[0])
+
+
+def _decode(text: Column, names: list[str], branches: dict[str, T.StructType]) -> Column:
+    whole = json_object(text)
+    top = F.from_json(whole, _texts(*names, *branches), _STRICT)
+    return F.when(text.isNotNull(), F.struct(
+        *[top[name].alias(name) for name in names],
+        *[F.from_json(top[name], fields, _STRICT).alias(name) for name, fields in branches.items()],
+        F.when(whole.isNull(), text).alias(CORRUPT)))
+
+
 def decode_plan(text: Column | str) -> Column:
     """Plan record struct with ``_corrupt`` holding values that are not JSON objects."""
-    return F.from_json(_col(text), PLAN_RECORD, _JSON_OPTIONS)
+    return _decode(_col(text), ["@id"], PLAN_BRANCHES)
 
 
 def decode_change(text: Column | str) -> Column:
     """Change record struct; ``dp.m`` stays raw JSON text whatever its shape."""
-    return F.from_json(_col(text), CHANGE_RECORD, _JSON_OPTIONS)
+    return _decode(_col(text), ["@id", "@eva"], CHANGE_BRANCHES)
 
 
 def message_list(m_raw: Column | str) -> Column:
@@ -97,6 +112,11 @@ def change_fields(record: Column) -> list[Column]:
             last_code(record["dp"]["m"]).alias("code")]
 
 
+def string_id(text: Column | str, parsed: Column) -> Column:
+    """The ``@id`` of a JSON object, NULL unless it is a string."""
+    return string_leaf(parsed, "$['@id']", F.from_json(json_object(text), _texts("@id"), _STRICT)["@id"])
+
+
 def string_leaf(parsed: Column, path: str, fallback: Column) -> Column:
     """The text at ``path`` of a parsed (variant) record, NULL unless it is a JSON string.
 

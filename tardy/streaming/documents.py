@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tardy.functions.messages import payload_text
+from tardy.functions.messages import json_object, payload_text, string_id
 from tardy.functions.times import hour_bucket
 from tardy.operators.delays import latest_by
 from tardy.sources import store
@@ -53,13 +53,11 @@ def message_documents(messages: DataFrame, run_at: dt.datetime) -> DataFrame:
     parsed = messages.select(collection[F.col("topic")].alias("collection"), text.alias("_text"),
                              F.try_parse_json(text).alias("_v"), F.col("timestamp").alias("_ts"),
                              F.col("partition").alias("_partition"), F.col("offset").alias("_offset"))
-    id_value = F.try_variant_get(F.col("_v"), "$['@id']", "variant")
-    usable = (F.col("_v").isNotNull() & F.col("_text").rlike(r"^\s*\{")
-              & (F.schema_of_variant(id_value) == "STRING") & F.col("collection").isNotNull())
+    usable = json_object("_text").isNotNull() & F.col("doc_id").isNotNull() & F.col("collection").isNotNull()
     bucket = hour_bucket(F.lit(run_at).cast("timestamp"), 1)
     is_plan = F.col("collection") == "timetable"
-    return parsed.filter(usable).select(
-        F.try_variant_get(F.col("_v"), "$['@id']", "string").alias("doc_id"), "collection",
+    return parsed.withColumn("doc_id", string_id("_text", F.col("_v"))).filter(usable).select(
+        "doc_id", "collection",
         F.when(is_plan, bucket).alias("hour_bucket"),
         F.when(is_plan, with_field(F.col("_text"), "timestamp", bucket)).otherwise(F.col("_text")).alias("doc"),
         *ORDER)
