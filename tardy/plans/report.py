@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tardy.operators import report as rep
@@ -11,13 +13,15 @@ from tardy.plans.sql import whole_number_sql
 from tardy.session import use_utc
 from tardy.sources.tables import delays, read_table
 
+# End date of the summaries that keep every planned departure, those after today included.
+EVERY_DAY = dt.date(9999, 12, 30)
 # Punctuality threshold of the monthly on-time share, in whole minutes late.
 ON_TIME_THRESHOLD = 5
 
 
-def _rows(spark: SparkSession, root: str, keep_text_number: bool = False) -> DataFrame:
+def _rows(spark: SparkSession, root: str, keep_text_number: bool = False, end: dt.date | None = None) -> DataFrame:
     use_utc(spark)
-    return rep.report_rows(delays(spark, root), keep_text_number=keep_text_number)
+    return rep.report_rows(delays(spark, root), end=end, keep_text_number=keep_text_number)
 
 
 def delay_report(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +82,7 @@ def journey_class_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def detail_table(spark: SparkSession, root: str) -> DataFrame:
     """The report's nine display columns for every filtered departure."""
-    return rep.detail_table(_rows(spark, root))
+    return rep.detail_table(_rows(spark, root, end=EVERY_DAY))
 
 
 def facet_values(spark: SparkSession, root: str) -> DataFrame:
@@ -95,12 +99,12 @@ def earliest_departure(spark: SparkSession, root: str) -> DataFrame:
 
 def delay_histogram(spark: SparkSession, root: str, width: int = 1) -> DataFrame:
     """Departures per delay bin of ``width`` minutes."""
-    return stats.delay_histogram(_rows(spark, root), width)
+    return stats.delay_histogram(_rows(spark, root, end=EVERY_DAY), width)
 
 
 def delay_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Delay distribution per planned hour."""
-    return stats.distribution(_rows(spark, root), "hour")
+    return stats.distribution(_rows(spark, root, end=EVERY_DAY), "hour")
 
 
 def delay_by_weekday(spark: SparkSession, root: str) -> DataFrame:
@@ -125,22 +129,22 @@ def delay_outliers(spark: SparkSession, root: str, by: str = "hour") -> DataFram
 
 def delay_density(spark: SparkSession, root: str, by: str = "hour") -> DataFrame:
     """Kernel density of the delay per group on a 50-point grid."""
-    return stats.delay_density(_rows(spark, root), by)
+    return stats.delay_density(_rows(spark, root, end=EVERY_DAY), by)
 
 
 def delay_heatmap(spark: SparkSession, root: str) -> DataFrame:
     """Mean delay on a weekday by hour grid."""
-    return stats.delay_heatmap(_rows(spark, root))
+    return stats.delay_heatmap(_rows(spark, root, end=EVERY_DAY))
 
 
 def delay_by_train_type(spark: SparkSession, root: str) -> DataFrame:
     """Punctuality per train category."""
-    return stats.category_summary(_rows(spark, root), "c")
+    return stats.category_summary(_rows(spark, root, end=EVERY_DAY), "c")
 
 
 def delay_by_journey_class(spark: SparkSession, root: str) -> DataFrame:
     """Punctuality per journey class."""
-    return stats.category_summary(_rows(spark, root), "f")
+    return stats.category_summary(_rows(spark, root, end=EVERY_DAY), "f")
 
 
 def delay_by_station(spark: SparkSession, root: str) -> DataFrame:
