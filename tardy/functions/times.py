@@ -42,7 +42,7 @@ def parse_compact_time(text: Column | str) -> Column:
         return s.substr(start, 2).cast("int")
 
     return F.when(
-        s.rlike("^[0-9]{10}$"),
+        s.rlike(r"\A[0-9]{10}\z"),
         F.try_make_timestamp_ntz(F.lit(2000) + part(1), part(3), part(5), part(7), part(9), F.lit(0)),
     )
 

@@ -13,7 +13,7 @@ def _col(c: Column | str) -> Column:
 def whole_number(text: Column | str) -> Column:
     """Digits-only text (leading zeros allowed) -> bigint; anything else gives NULL."""
     s = _col(text)
-    return F.when(s.rlike("^[0-9]+$"), s.try_cast("bigint"))
+    return F.when(s.rlike(r"\A[0-9]+\z"), s.try_cast("bigint"))
 
 
 def whole_minutes(delay: Column | str) -> Column:

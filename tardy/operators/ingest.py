@@ -73,9 +73,8 @@ def _not_consumed(messages: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """Messages outside every recorded (topic, partition, offset range)."""
     if ledger is None:
         return messages
-    # The ledger holds one row per topic partition and run: small, bounded by the runs made.
-    done = F.broadcast(ledger.select(F.col("topic").alias("_t"), F.col("partition").alias("_p"),
-                                     F.col("min_offset").alias("_lo"), F.col("max_offset").alias("_hi")))
+    done = ledger.select(F.col("topic").alias("_t"), F.col("partition").alias("_p"),
+                         F.col("min_offset").alias("_lo"), F.col("max_offset").alias("_hi"))
     cond = ((messages["topic"] == done["_t"]) & (messages["partition"] == done["_p"])
             & messages["offset"].between(done["_lo"], done["_hi"]))
     return messages.join(done, cond, "left_anti")

@@ -126,12 +126,12 @@ def newest_changes(changes: DataFrame, k: int = 20) -> DataFrame:
                       "stop_id", "ct", "code", "ingested_at")
 
 
-def approx_distinct_stops_per_day(changes: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_distinct_stops_per_day(changes: DataFrame, lg_config_k: int = 15) -> DataFrame:
     """Rows and approximate distinct stops per UTC date of ingestion.
 
     A HyperLogLog sketch (``hll_sketch_agg``) per day keeps exact coupon
     lists while a day has few stops and bounded registers beyond that
-    (about 1.6% standard error at ``lg_config_k`` 12), whatever the row count.
+    (about 0.6% standard error at ``lg_config_k`` 15), whatever the row count.
     """
     return changes.groupBy(F.to_date("ingested_at").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),

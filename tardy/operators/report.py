@@ -82,7 +82,7 @@ def train_number_filter(delays: DataFrame, numbers: Sequence[int] | None = None)
 
 
 def enrich(delays: DataFrame, keep_text_number: bool = False) -> DataFrame:
-    """Report casts and calendar parts of the planned departure.
+    """Report casts and calendar parts of the planned departure (0 or NULL without one).
 
     ``keep_text_number`` adds ``n_text``, the train number as stored, for
     outputs that list individual departures.
@@ -91,9 +91,9 @@ def enrich(delays: DataFrame, keep_text_number: bool = False) -> DataFrame:
     extra = [F.col("n").alias("n_text")] if keep_text_number else []
     return delays.select(
         "stop_id", "c", "f", whole_number("n").alias("n"), *extra, "pt",
-        F.minute(pt).cast("smallint").alias("minute"),
-        F.hour(pt).cast("smallint").alias("hour"),
-        F.dayofmonth(pt).cast("smallint").alias("day"),
+        F.coalesce(F.minute(pt), F.lit(0)).cast("smallint").alias("minute"),
+        F.coalesce(F.hour(pt), F.lit(0)).cast("smallint").alias("hour"),
+        F.coalesce(F.dayofmonth(pt), F.lit(0)).cast("smallint").alias("day"),
         weekday_name(pt).alias("weekday"),
         month_name(pt).alias("month"),
         year_text(pt).alias("year"),

@@ -26,7 +26,8 @@ from tardy.plans.sql import LATEST_CHANGE_SQL, LATEST_PLANS_SQL, parse_time_sql,
 from tardy.session import scratch_path, use_utc
 from tardy.sources import documents as doc_src
 from tardy.sources import store, topics
-from tardy.sources.tables import TABLES, changes, delays, read_table, table_path, timetable
+from tardy.streaming.joins import covering_delay
+from tardy.sources.tables import changes, delays, read_table, table_names, table_path, timetable
 from tardy.streaming import documents as doc_sync
 from tardy.streaming import ingest as ing
 
@@ -226,9 +227,7 @@ def row_count(spark: SparkSession, root: str) -> DataFrame:
     """Row count of every table in the folder."""
     use_utc(spark)
     counts = None
-    for name in TABLES:
-        if not store.exists(spark, table_path(root, name)):
-            continue
+    for name in table_names(spark, root):
         part = read_table(spark, root, name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
         counts = part if counts is None else counts.unionByName(part)
     return counts
@@ -245,21 +244,20 @@ def sql_over_view(spark: SparkSession, root: str) -> DataFrame:
 # Tables ---------------------------------------------------------------------------------------
 
 def create_if_absent(spark: SparkSession, root: str) -> DataFrame:
-    """The delay history after making sure the table exists: created empty and typed if absent."""
+    """A new delay history: created empty and typed as it is absent, then filled with the stored rows."""
     use_utc(spark)
     table = f"{scratch_path(spark, 'history')}/delays"
-    store.write(delays(spark, root).select(*table_ops.DELAYS_SCHEMA.fieldNames()), table)
     store.create_if_absent(spark, table, table_ops.DELAYS_SCHEMA)
-    return store.read(spark, table)
+    created = store.read(spark, table)
+    return created.unionByName(delays(spark, root).select(*created.columns))
 
 
 def stage_overwrite(spark: SparkSession, root: str) -> DataFrame:
-    """The computed delays written over a staging table (twice, to show it replaces)."""
+    """The computed delays written over a staging table (what it held before is replaced)."""
     use_utc(spark)
     path = f"{scratch_path(spark, 'stage')}/temp_table"
     computed = delay_ops.compute_delays(timetable(spark, root), changes(spark, root))
-    for _ in range(2):
-        computed.write.mode("overwrite").parquet(path)
+    computed.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -318,24 +316,31 @@ def document_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 # Streams --------------------------------------------------------------------------------------
 
-def stream_dedup(spark: SparkSession, root: str, delay: str = "1 hour") -> DataFrame:
-    """Staged plan rows read as a stream, whole-row repeats removed with bounded state."""
+def stream_dedup(spark: SparkSession, root: str, delay: str | None = None) -> DataFrame:
+    """Staged plan rows read as a stream, whole-row repeats removed with bounded state.
+
+    ``delay`` is how far rows may arrive behind newer ones; by default the time that the
+    stored rows span, so that no order of their files makes a row late.
+    """
     use_utc(spark)
     path = table_path(root, "timetable")
     schema = spark.read.parquet(path).schema
     stream = spark.readStream.schema(schema).parquet(topics.as_glob(path))
+    delay = delay or covering_delay(timetable(spark, root), "ingested_at")
     deduped = stream.withWatermark("ingested_at", delay).dropDuplicates()
     return _drain_to_table(spark, deduped, "dedup")
 
 
-def stream_watermark(spark: SparkSession, root: str, delay: str = "0 seconds") -> DataFrame:
+def stream_watermark(spark: SparkSession, root: str, delay: str | None = None) -> DataFrame:
     """Both topics as one stream with a watermark on the message time.
 
     The watermark bounds the state that removes redelivered copies of a
-    message (same topic, partition and offset); a message older than the
-    watermark when it arrives is dropped as late.
+    message (same topic, partition and offset). ``delay`` is how far messages may
+    arrive behind newer ones; by default the time that both topics span.
     """
     use_utc(spark)
+    both = read_table(spark, root, "plan_messages").unionByName(read_table(spark, root, "change_messages"))
+    delay = delay or covering_delay(both, "timestamp")
     stream = topics.file_stream(spark, f"{root.rstrip('/')}/{{plan_messages,change_messages}}.parquet")
     unique = (stream.withWatermark("timestamp", delay)
               .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
@@ -384,8 +389,8 @@ SELECT stop_id, {whole_number_sql('n')} AS n, CAST(trunc(coalesce(delay, 0)) AS
 """
 
 CALENDAR_PARTS_SQL = """
-SELECT stop_id, pt, CAST(minute(pt) AS SMALLINT) AS minute, CAST(hour(pt) AS SMALLINT) AS hour,
-       CAST(day(pt) AS SMALLINT) AS day, dayname(pt) AS weekday, monthname(pt) AS month,
+SELECT stop_id, pt, CAST(coalesce(minute(pt), 0) AS SMALLINT) AS minute, CAST(coalesce(hour(pt), 0) AS SMALLINT) AS hour,
+       CAST(coalesce(day(pt), 0) AS SMALLINT) AS day, dayname(pt) AS weekday, monthname(pt) AS month,
        strftime(pt, '%Y') AS year
 FROM delays
 """

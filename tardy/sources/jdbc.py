@@ -43,18 +43,20 @@ def jdbc_overwrite(df: DataFrame, url: str, table: str, properties: Mapping[str,
 def stream_to_jdbc(stream: DataFrame, url: str, table: str, checkpoint: str,
                    properties: Mapping[str, str] | None = None,
                    batch_column: str = "batch_id") -> StreamingQuery:
-    """Append every micro-batch of ``stream`` to a table, once per batch id."""
+    """Append every micro-batch of ``stream`` to a table, once per batch id.
+
+    A batch that is written again after a failure adds the rows that its first
+    attempt did not get into the table.
+    """
     props = dict(properties or {})
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        try:
-            done = spark.read.jdbc(url, f"(SELECT 1 AS x FROM {table} WHERE {batch_column} = {int(batch_id)}) t",
-                                   properties=props).limit(1).count() > 0
-        except Exception:  # the table does not exist before the first batch
-            done = False
-        if not done:
-            batch.withColumn(batch_column, F.lit(int(batch_id))).write.jdbc(
-                url, table, mode="append", properties=props)
+        rows = batch.withColumn(batch_column, F.lit(int(batch_id)))
+        # Creates the table before the first batch; an existing one stays as it is.
+        rows.limit(0).write.jdbc(url, table, mode="append", properties=props)
+        query = f"(SELECT * FROM {table} WHERE {batch_column} = {int(batch_id)}) t"
+        stored = batch.sparkSession.read.jdbc(url, query, properties=props).select(*rows.columns)
+        # Checkpointed, as the rows to add depend on the table that they are added to.
+        rows.exceptAll(stored).checkpoint().write.jdbc(url, table, mode="append", properties=props)
 
     return stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).start()

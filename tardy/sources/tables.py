@@ -19,6 +19,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_names(spark: SparkSession, root: str) -> list[str]:
+    """The names of all tables in the folder ``root``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    names = [status.getPath().getName() for status in files]
+    return sorted(name.removesuffix(".parquet") for name in names if name.endswith(".parquet"))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one table of the folder ``root``."""
     return spark.read.parquet(table_path(root, name))

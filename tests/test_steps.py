@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from tardy.plans import steps
@@ -32,8 +34,8 @@ def test_row_count(spark, root):
     got = {r.table: r.rows for r in steps.row_count(spark, root).collect()}
     con = duck(root)
     for table, rows in got.items():
-        assert rows == con.execute(f"SELECT count(*) FROM {table}").fetchall()[0][0]
-    assert {"timetable", "changes", "delays"} <= set(got)
+        assert rows == con.execute(f"SELECT count(*) FROM '{root}/{table}.parquet'").fetchall()[0][0]
+    assert set(got) == {name.removesuffix(".parquet") for name in os.listdir(root)}
 
 
 def test_unwind_keeps_plans_without_changes(spark, root):

@@ -93,7 +93,7 @@ def test_interval_join_bounds_and_release(spark):
         _messages(spark, flush[i], "timetable").coalesce(1).write.parquet(f"{base}/l/p={i + 1}")
         _messages(spark, flush_right[i], "changes").coalesce(1).write.parquet(f"{base}/r/p={i + 1}")
     q = start_interval_join(file_stream(spark, f"{base}/l/*", 1), file_stream(spark, f"{base}/r/*", 1),
-                            f"{base}/out", f"{base}/ck")
+                            f"{base}/out", f"{base}/ck", "0 seconds")
     q.awaitTermination()
     got = sorted((r.stop_id, r.right_ts is not None) for r in read_joined(spark, f"{base}/out").collect()
                  if not r.stop_id.startswith("end"))
