@@ -174,9 +174,12 @@ def find_benchmark_words(documents: DataFrame, benchmark: DataFrame, window: int
 
 def _merged_runs(one: str, other: str) -> F.Column:
     """Two lists of runs as one list of runs that do not touch."""
-    words = [F.flatten(F.transform(F.sequence(F.lit(0), (F.size(c) / 2).cast("int") - 1), lambda i, c=c: F.sequence(
-        F.element_at(c, (2 * i + 1).cast("int")), F.element_at(c, (2 * i + 2).cast("int")) - 1))) for c in (one, other)]
-    both = F.array_union(*[F.when(F.size(c) > 0, w).otherwise(F.array().cast("array<bigint>")) for c, w in zip((one, other), words)])
+    def words(runs: str) -> F.Column:
+        pairs = F.transform(F.sequence(F.lit(0), (F.size(runs) / 2).cast("int") - 1),
+                            lambda i: F.sequence(F.col(runs)[2 * i], F.col(runs)[2 * i + 1] - 1))
+        return F.when(F.size(runs) > 0, F.flatten(pairs)).otherwise(F.array().cast("array<bigint>"))
+
+    both = F.array_union(words(one), words(other))
     starts = F.filter(both, lambda w: ~F.array_contains(both, w - 1))
     ends = F.transform(F.filter(both, lambda w: ~F.array_contains(both, w + 1)), lambda w: w + 1)
     return F.array_sort(F.concat(starts, ends))

@@ -28,27 +28,30 @@ SHAPE = bytes(0x61 if 0x61 <= b <= 0x7A or b >= 0x80 else 0x41 if 0x41 <= b <= 0
 GOOD, BAD, NONE = "+", "-", "0"
 
 
-def _vote(value: float, good_to: float, bad_from: float) -> str:
-    return GOOD if value <= good_to else BAD if value >= bad_from else NONE
+def _flaw(share: float, bad_from: float) -> str:
+    """A labeller that knows one flaw: it says nothing about documents without it."""
+    return BAD if share >= bad_from else NONE
 
 
 def votes(text: bytes) -> str:
     """One sign per labeller: + good, - bad, 0 no opinion."""
     words = text.split()
     if not words:
-        return BAD * 7
+        return NONE * 8
     shape, n = text.translate(SHAPE), len(words)
     lines = [line for line in text.split(b"\n") if line.strip()]
     lower, upper = shape.count(b"a"), shape.count(b"A")
     letters = max(1, lower + upper)
+    sentences, different = text.count(b".") + text.count(b"?"), len(set(words)) / n
     return "".join((
-        _vote((len(text) - len(text.translate(None, b"#*$%&|<>"))) / n, 0.02, 0.2),       # stray symbols
-        _vote(upper / letters, 0.15, 0.5),                                                # shouting
-        _vote(text.count(b"!") / n, 0.02, 0.2),                                           # exclamation marks
-        _vote(1 - letters / max(1, sum(map(len, words))), 0.1, 0.25),                     # little but letters
-        _vote(1 - len(set(lines)) / len(lines), 0.0, 0.3),                                # repeated lines
-        _vote(1 - len(set(words)) / n, 0.6, 0.85),                                        # repeated words
-        _vote(-(text.count(b".") + text.count(b"?")) / n, -0.03, -0.002) if n > 20 else NONE,   # sentences end
+        _flaw((len(text) - len(text.translate(None, b"#*$%&|<>"))) / n, 0.15),            # stray symbols
+        _flaw(upper / letters, 0.4),                                                      # shouting
+        _flaw(text.count(b"!") / n, 0.15),                                                # exclamation marks
+        _flaw(1 - len(set(lines)) / len(lines), 0.3),                                     # repeated lines
+        _flaw(1 - different, 0.75 if n < 2000 else 0.9),                                  # repeated words
+        GOOD if 0.02 <= sentences / n <= 0.5 else NONE,                                   # words in sentences
+        GOOD if different >= 0.4 else NONE,                                               # a varied vocabulary
+        GOOD if letters >= 0.9 * sum(map(len, words)) else NONE,                          # words of letters
     ))
 
 
@@ -57,11 +60,12 @@ def fit_labellers(patterns: dict[str, int], rounds: int = 100) -> dict[str, floa
 
     Each labeller says each of +, -, 0 with its own probability for good and for bad
     documents; these and the share of good documents are estimated in turn with the
-    probabilities of the patterns, from the majority vote on.
+    probabilities of the patterns. The first guess is a vote in which one bad word
+    weighs as much as good ones of half the labellers.
     """
     names, weight = list(patterns), np.array(list(patterns.values()), float)
     said = np.array([[[c == s for s in (GOOD, BAD, NONE)] for c in name] for name in names], float)
-    lead = said[:, :, 0].sum(axis=1) - said[:, :, 1].sum(axis=1)
+    lead = said[:, :, 0].sum(axis=1) - said.shape[1] / 2 * said[:, :, 1].sum(axis=1)
     good = 1 / (1 + np.exp(-lead))
     for _ in range(rounds):
         logs = []
@@ -115,7 +119,7 @@ def _with_shapes() -> Callable[[bytes], tuple]:
 def score_quality(documents: DataFrame, sample: int = 20_000, keep_from: float = 0.5) -> DataFrame:
     """``doc_id, votes, probability`` (labellers), ``score`` (scorer) and ``kept``, for every row.
 
-    The votes of all documents are counted; at most 3^7 patterns reach the driver. The
+    The votes of all documents are counted; at most 3^8 patterns reach the driver. The
     scorer is fitted on about ``sample`` documents, those with the smallest hashes.
     """
     context = documents.sparkSession.sparkContext

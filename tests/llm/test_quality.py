@@ -23,7 +23,7 @@ def test_scores_agree_with_held_labels(spark, root):
     docs, labels = (spark.read.parquet(os.path.join(root, f"{t}.parquet")) for t in ("documents", "labels"))
     found = quality.score_quality(docs).join(labels, "doc_id")
     right, total = found.agg(F.sum((F.col("kept") == (F.col("quality") == 1)).cast("int")), F.count("*")).first()
-    assert right / total > 0.9
+    assert right / total > 0.95
 
 
 def test_odd_rows(spark):
