@@ -194,9 +194,9 @@ def remove_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window
     unchanged where nothing was hit.
     """
     columns = documents.columns
-    cleaned = documents.withColumn("text", F.col("text"))
+    cleaned = documents
     for items in item_groups(benchmark, AUTOMATON_WORDS):
-        rows = cleaned.select(F.col("text").alias("whole"), F.struct(*[c for c in columns if c != "text"]).alias("rest"), "text")
+        rows = cleaned.select(F.col("text").alias("whole"), F.struct(*[F.col(f"`{c}`") for c in columns if c != "text"]).alias("rest"), "text")
         scanned = scan_texts(rows, _cutter(documents.sparkSession.sparkContext.broadcast(items), window),
                              "covered double, cleaned string")
         cleaned = scanned.filter(F.col("covered") <= most_covered).select(

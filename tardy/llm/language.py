@@ -36,7 +36,7 @@ def labelled_text(documents: DataFrame, per_language: int = 400, piece: int = 20
     The documents are those with the smallest hashes, the pieces start at a hashed
     position; what is fitted is therefore the same for every run.
     """
-    usable = documents.filter("lang is not null and text is not null")
+    usable = documents.select("doc_id", "lang", "text").filter("lang is not null and text is not null")
     counts = usable.groupBy("lang").count().withColumnRenamed("lang", "of")
     place = F.pmod(F.xxhash64(F.lit("labelled"), "doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - piece, F.lit(1))) + 1
@@ -186,6 +186,7 @@ def held_out(doc_id: Column, parts: int = 4, part: int = 2) -> Column:
 
 def drop_unidentified(documents: DataFrame) -> DataFrame:
     """``documents`` without those in no language; a missing ``lang`` is filled with the prediction."""
-    found = identify_languages(documents, documents.filter(~held_out(F.col("doc_id"))), documents.columns)
+    whole = documents.select(F.struct("*").alias("document"), "text")
+    found = identify_languages(whole, documents.filter(~held_out(F.col("doc_id"))), ["document"])
     return found.filter(F.col("lang_pred") != UNKNOWN).select(
-        *[F.coalesce("lang", "lang_pred").alias("lang") if c == "lang" else F.col(f"`{c}`") for c in documents.columns])
+        *[F.coalesce("document.lang", "lang_pred").alias("lang") if c == "lang" else F.col(f"document.`{c}`") for c in documents.columns])
