@@ -8,14 +8,10 @@ stop id is NULL).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tardy.functions import messages as msg
-from tardy.sources import store
-from tardy.sources.topics import OffsetRanges, in_ranges
 
 PLAN_COLUMNS = ("stop_id", "c", "f", "n", "pt")
 CHANGE_COLUMNS = ("stop_id", "ct", "code")
@@ -69,7 +65,7 @@ def as_targets(plans: DataFrame | None, changes: DataFrame | None) -> DataFrame:
     return out
 
 
-def _not_consumed(messages: DataFrame, ledger: DataFrame | None) -> DataFrame:
+def not_consumed(messages: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """Messages outside every recorded (topic, partition, offset range)."""
     if ledger is None:
         return messages
@@ -80,30 +76,6 @@ def _not_consumed(messages: DataFrame, ledger: DataFrame | None) -> DataFrame:
     return messages.join(done, cond, "left_anti")
 
 
-def backfill_rows(plan_messages: DataFrame, change_messages: DataFrame, ledger_table: str | None = None,
-                  ranges: Mapping[str, OffsetRanges] | None = None,
-                  record: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Staging rows for a range of both topics, stamped with the message time.
-
-    Offsets already recorded in the ledger are skipped.  Within each
-    target, rows equal in every column (time included) are kept once.
-    With ``record`` the consumed offset ranges are appended to the ledger
-    (a new snapshot) once the rows are computed, which makes a rerun of the
-    same range append nothing.  Returns the rows and the consumed ranges.
-    """
-    ranges = ranges or {}
-    spark = plan_messages.sparkSession
-    ledger = store.read(spark, ledger_table) if ledger_table else None
-    picked_plans = _not_consumed(in_ranges(plan_messages, ranges.get(PLAN_TOPIC)), ledger)
-    picked_changes = _not_consumed(in_ranges(change_messages, ranges.get(CHANGE_TOPIC)), ledger)
-    plans = plan_rows(picked_plans, F.col("timestamp")).distinct()
-    changes = change_rows(picked_changes, F.col("timestamp")).distinct()
-    consumed = picked_plans.unionByName(picked_changes).groupBy("topic", "partition").agg(
-        F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"))
-    rows = as_targets(plans, changes)
-    if record and ledger_table:
-        rows_path = store.write(rows, f"{ledger_table}_rows")
-        rows = spark.read.parquet(rows_path)
-        consumed = spark.read.parquet(store.write(
-            consumed if ledger is None else ledger.unionByName(consumed), ledger_table))
-    return rows, consumed
+def offset_ranges(messages: DataFrame) -> DataFrame:
+    """The first and last offset of every topic partition."""
+    return messages.groupBy("topic", "partition").agg(F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"))

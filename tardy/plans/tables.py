@@ -4,9 +4,9 @@ Each job reads the current tables, computes the new version with the
 operators of :mod:`tardy.operators.tables` and writes it: the delay
 history in place, partition by partition (:mod:`tardy.sources.history`),
 the staging tables as new snapshots (:mod:`tardy.sources.store`).  The
-named jobs over a folder of tables first copy the folder's history into
-the session's checkpoint folder and write only there, so a run never
-touches its input folder.
+named jobs over a folder of tables never touch that folder: they write the
+partitions that change into the session's checkpoint folder and read all
+others from where they are.
 """
 
 from __future__ import annotations
@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from tardy.operators import delays as delay_ops
 from tardy.operators import tables as ops
-from tardy.operators.ingest import backfill_rows
 from tardy.plans.sql import COMPUTE_DELAYS_SQL
 from tardy.session import scratch_path, use_utc
 from tardy.sources import history, store
 from tardy.sources.tables import changes, delays, read_table, timetable
 from tardy.sources.topics import OffsetRanges
+from tardy.streaming.ingest import run_backfill, staging_target
 
 TTL = dt.timedelta(hours=24)
 
@@ -72,11 +72,14 @@ def upsert_into(history_table: str, updates: DataFrame, granularity: str = "mont
         updates.unpersist()
 
 
-def seed_history(spark: SparkSession, root: str, purpose: str) -> str:
-    """A history table in the checkpoint folder holding the folder's current delays."""
-    table = f"{scratch_path(spark, purpose)}/delays"
-    history.create_history(delays(spark, root).select(*ops.DELAYS_SCHEMA.fieldNames()), table)
-    return table
+def upsert_beside(stored: DataFrame, updates: DataFrame, table: str) -> DataFrame:
+    """The stored delays with ``updates`` applied; only the touched partitions are written, to ``table``."""
+    updates = updates.select(*ops.DELAYS_SCHEMA.fieldNames()).persist()
+    try:
+        ops.check_update_keys(updates, ["stop_id"])
+        return history.upsert_beside(stored, updates, table)
+    finally:
+        updates.unpersist()
 
 
 def purge_tables(tt: DataFrame, ch: DataFrame, timetable_table: str, changes_table: str,
@@ -92,7 +95,7 @@ def upsert_delays(spark: SparkSession, root: str) -> DataFrame:
     """Upsert freshly computed delays into the history: new stops inserted, others replaced."""
     use_utc(spark)
     updates = delay_ops.compute_delays(timetable(spark, root), changes(spark, root))
-    return upsert_into(seed_history(spark, root, "upsert"), updates)
+    return upsert_beside(delays(spark, root), updates, f"{scratch_path(spark, 'upsert')}/delays")
 
 
 def purge_staging(spark: SparkSession, root: str, now: dt.datetime | None = None,
@@ -114,8 +117,10 @@ def refresh_delays(spark: SparkSession, root: str, now: dt.datetime | None = Non
     """The hourly refresh: recompute, let stored changes compete, upsert, then purge staging."""
     use_utc(spark)
     tt, ch = timetable(spark, root), changes(spark, root)
-    table = seed_history(spark, root, "refresh")
-    return run_refresh(spark, tt, ch, table, f"{table}_staging", now, ttl)
+    out, stored = scratch_path(spark, "refresh"), delays(spark, root).select(*ops.DELAYS_SCHEMA.fieldNames())
+    new_history = upsert_beside(stored, ops.refreshed_delays(tt, ch, stored), f"{out}/delays")
+    purge_tables(tt, ch, f"{out}/timetable", f"{out}/changes", _cutoff(tt, ch, now, ttl))
+    return new_history
 
 
 def run_refresh(spark: SparkSession, tt: DataFrame, ch: DataFrame, history_table: str, staging_out: str,
@@ -137,19 +142,20 @@ def run_refresh(spark: SparkSession, tt: DataFrame, ch: DataFrame, history_table
     return new_history
 
 
-def backfill_staging(spark: SparkSession, root: str,
-                     ranges: Mapping[str, OffsetRanges] | None = None) -> DataFrame:
-    """Rows a backfill of both topics appends to the staging tables.
+def backfill_staging(spark: SparkSession, root: str, ranges: Mapping[str, OffsetRanges] | None = None,
+                     staging: str | None = None) -> DataFrame:
+    """Append a range of both topics to the staging tables; returns the appended rows.
 
-    Offsets already recorded in the backfill ledger are skipped, so running
-    the same range twice appends nothing the second time.
+    ``staging`` is the folder of the staging tables that the ingestion streams write
+    (default: a new one). Messages that cannot be decoded go to the quarantine tables.
+    Offsets recorded in the folder's backfill ledger are skipped, so running the same
+    range again appends nothing.
     """
     use_utc(spark)
-    out = scratch_path(spark, "backfill")
-    rows, _ = backfill_rows(read_table(spark, root, "plan_messages"),
-                            read_table(spark, root, "change_messages"),
-                            ledger_table=f"{out}/ledger", ranges=ranges, record=True)
-    return rows
+    staging = staging or scratch_path(spark, "backfill")
+    return run_backfill(read_table(spark, root, "plan_messages"), read_table(spark, root, "change_messages"),
+                        staging_target(staging, "timetable"), staging_target(staging, "changes"),
+                        f"{staging}/backfill_ledger", ranges)
 
 
 PURGE_STAGING_SQL = """

@@ -3,7 +3,8 @@
 ``request_plan`` builds one request per station and instant for the plan
 of the following hour, plus one recent-changes request per station.
 ``fetch`` performs the HTTP requests on the executors with
-``mapInPandas``: the requests are spread over ``partitions`` tasks, each
+``mapInPandas``: the requests are spread over ``partitions`` tasks (default:
+one for each core), each
 task keeps status, body or transport error for every request, and no
 response passes through the driver.
 """
@@ -82,8 +83,7 @@ def fetch(requests: DataFrame, base_url: str, transport: Transport | None = None
         requests = requests.withColumn("request_id", F.monotonically_increasing_id())
     cols = requests.select(F.col("request_id").cast("long"), F.col("eva").cast("long").alias("station_eva"),
                            "feed", "path")
-    if partitions:
-        cols = cols.repartition(partitions)
+    cols = cols.repartition(partitions or requests.sparkSession.sparkContext.defaultParallelism)
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -198,3 +198,13 @@ def test_published_messages_decode_to_the_stop_records(spark, scale):
              msg.last_code(change["dp"]["m"]).alias("code"))
     assert records.count() == decoded.count()
     assert records.exceptAll(decoded).count() == 0 and decoded.exceptAll(records).count() == 0
+
+
+def test_publishing_reports_malformed_bodies(spark, root):
+    import tempfile
+    topics = tempfile.mkdtemp(prefix="topics-") + "/all"
+    published = plans.publish_feed_stops(spark, root, topics)
+    written = spark.read.parquet(topics)
+    malformed = {r[0] for r in written.filter(written.topic == ops.MALFORMED_TOPIC).select("request_id").collect()}
+    assert malformed == {rid for rid, _, _, status, body, _ in _responses(root) if status == 200 and body is not None and _parse(body) is None}
+    assert written.count() == published.count() + len(malformed)
