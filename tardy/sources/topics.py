@@ -57,12 +57,14 @@ def file_batch(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD).parquet(path)
 
 
-def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Topic records stored as Parquet, read as a stream: new files are new messages."""
-    reader = spark.readStream.schema(RECORD).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(as_glob(path))
+def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Topic records stored as Parquet, read as a stream: new files are new messages.
+
+    A backlog is read in micro-batches of ``max_files_per_trigger`` files, so that its
+    length does not decide the size of a batch.
+    """
+    return (spark.readStream.schema(RECORD).format("parquet")
+            .option("maxFilesPerTrigger", max_files_per_trigger).load(as_glob(path)))
 
 
 def as_glob(path: str) -> str:
