@@ -42,14 +42,17 @@ def lookup_nested(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_sync(spark: SparkSession, root: str, run_at: dt.datetime | None = None) -> DataFrame:
-    """Drain both topics into the document collection once and return the collection."""
+    """Drain both topics once and return the document collection with their documents.
+
+    Only the documents that arrived are written; no stored document came from a message,
+    so each of them gives way to the drained one with its key.
+    """
     use_utc(spark)
     run_at = run_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     base = scratch_path(spark, "documents")
     messages = file_stream(spark, f"{root.rstrip('/')}/{{plan_messages,change_messages}}.parquet")
-    result = sync.drain(messages, f"{base}/stop_documents", f"{base}/_checkpoint", run_at,
-                        seed=stop_documents(spark, root))
-    return result.select(*sync.COLLECTION_COLUMNS)
+    drained = sync.drain(messages, f"{base}/stop_documents", f"{base}/_checkpoint", run_at)
+    return sync.laid_over(stop_documents(spark, root), drained)
 
 
 _PLAN_DOCS = "SELECT DISTINCT * FROM stop_documents WHERE collection = 'timetable'"

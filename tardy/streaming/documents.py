@@ -88,23 +88,23 @@ def newer_than_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return joined.filter(F.col("_stored_ts").isNull() | newer).drop(*[f"_stored{c}" for c in ORDER])
 
 
-def _seed_rows(documents: DataFrame) -> DataFrame:
-    # Plan documents are placed by the hour bucket they were stored for.
-    seen = F.try_to_timestamp(F.format_string("%08d", F.col("hour_bucket")), F.lit("yyMMddHH"))
-    return seed_collection(documents).withColumn(SEEN, seen)
+def laid_over(documents: DataFrame, drained: DataFrame) -> DataFrame:
+    """``documents`` with every document of ``drained`` in place of the stored one or beside them.
+
+    Nothing is written: the stored documents are read from where they are.
+    """
+    kept = documents.select(*COLLECTION_COLUMNS).join(drained.select(*KEYS), KEYS, "left_anti")
+    return kept.select(*COLLECTION_COLUMNS).unionByName(drained.select(*COLLECTION_COLUMNS))
 
 
-def drain(messages: DataFrame, collection_table: str, checkpoint: str, run_at: dt.datetime,
-          seed: DataFrame | None = None) -> DataFrame:
+def drain(messages: DataFrame, collection_table: str, checkpoint: str, run_at: dt.datetime) -> DataFrame:
     """Consume the new messages of a streaming frame into the collection, then stop.
 
-    ``seed`` gives the collection's starting content when the table does
-    not exist yet.  Returns the collection after the run.
+    The table is created if absent.  Returns the collection after the run.
     """
     spark = messages.sparkSession
     if not store.exists(spark, collection_table):
-        start = _seed_rows(seed) if seed is not None else spark.createDataFrame([], STORED)
-        create_history(start.select(*STORED.fieldNames()), collection_table, date_column=SEEN)
+        create_history(spark.createDataFrame([], STORED), collection_table, date_column=SEEN)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         incoming = latest_by(message_documents(batch, run_at), KEYS, ORDER, ["hour_bucket", "doc"])
