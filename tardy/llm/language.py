@@ -33,16 +33,17 @@ PART = 1 << 21
 def labelled_text(documents: DataFrame, per_language: int = 400, piece: int = 2048) -> dict[str, list[str]]:
     """Up to about ``per_language`` pieces of text of every label, for fitting.
 
-    The documents are those with the smallest hashes, the pieces start at a hashed
-    position; what is fitted is therefore the same for every run.
+    The documents are those with the smallest hashes of id and text, the pieces start at
+    a hashed position; what is fitted is therefore the same for every run. Repeated rows
+    count once, so neither they nor an id shared by many documents add to the bound.
     """
     usable = documents.select("doc_id", "lang", "text").filter("lang is not null and text is not null")
     counts = usable.groupBy("lang").count().withColumnRenamed("lang", "of")
-    place = F.pmod(F.xxhash64(F.lit("labelled"), "doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    place = F.pmod(F.xxhash64(F.lit("labelled"), "doc_id", "text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - piece, F.lit(1))) + 1
     chosen = (usable.join(F.broadcast(counts), F.col("lang") == F.col("of"))
               .filter(place < per_language / F.col("count"))
-              .select("lang", "doc_id", F.substring(F.col("text"), start.cast("int"), F.lit(piece)).alias("piece")))
+              .select("lang", "doc_id", F.substring(F.col("text"), start.cast("int"), F.lit(piece)).alias("piece")).distinct())
     pieces: dict[str, list[str]] = {}
     for row in sorted(chosen.collect(), key=lambda r: (r["lang"], str(r["doc_id"]), r["piece"])):
         pieces.setdefault(row["lang"], []).append(row["piece"])
