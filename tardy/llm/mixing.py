@@ -1,10 +1,11 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
-The mix is a sequence of slots of equally many words. Slot n takes the van der
-Corput point of n; the cumulative target shares of the sources map that point to a
-source, so every stretch of the mix holds the sources near their shares. The r-th
-slot of a source reads block r of it: its documents in shuffled order, laid end to
-end and cut into blocks, read again from the start once all blocks are used.
+The mix is a sequence of slots of a few words each. A source is its documents in
+shuffled order, laid end to end, cut into blocks and read again from the start once all
+blocks are used, until exactly its target is taken; every block read is a slot. The
+slots of a source lie evenly over the mix, each source shifted by a van der Corput
+point of its own, so every stretch of the mix holds the sources near their shares.
+Blocks are small against their source and its target, however large the others are.
 
 A NULL text has no words, a NULL source is a source of its own (the last). Repeated
 rows are documents of their own. The shuffle depends on the rows alone, so reruns agree.
@@ -20,10 +21,10 @@ from tardy.session import checkpoint_root
 WORD = r"[^\x20\x09-\x0D]+"
 #: Times a source may be read; its target stops there.
 PASSES = 3
-#: Parts into which every source and the schedule are cut to number them side by side.
-CHUNKS = 256
-#: Cells of the unit interval through which points find their source.
-GRID = 1024
+#: Blocks of the whole mix and of the smallest source, as far as words can be cut.
+MIX_BLOCKS, SOURCE_BLOCKS = 1 << 20, 64
+#: Words of a block at most.
+BLOCK_WORDS = 2048
 
 
 def running_start(rows: DataFrame, group: str, chunk: Column, order: list[str], size: str, name: str) -> DataFrame:
@@ -45,7 +46,7 @@ def running_start(rows: DataFrame, group: str, chunk: Column, order: list[str],
 
 
 def source_targets(sizes: DataFrame, weights: list[float]) -> DataFrame:
-    """Words each source gives to the mix, and its share of the unit interval.
+    """Words each source gives to the mix, the words of its blocks, and its shift in the schedule.
 
     ``sizes`` has one row per source (``source, source_size``). Sources in code point
     order, NULL last, take the ``weights`` in turn. A target over :data:`PASSES` times
@@ -64,12 +65,10 @@ def source_targets(sizes: DataFrame, weights: list[float]) -> DataFrame:
                           / (F.sum("weight").over(whole) - F.coalesce(F.sum("weight").over(exhausted), F.lit(0.0))))
               .withColumn("level", F.min(F.when(F.col("full_at") >= F.col("level"), F.struct("full_at", "place", "level"))).over(whole)["level"]))
     target = F.least(PASSES * F.col("source_size").cast("double"), F.col("level") * F.col("weight"))
-    order = Window.orderBy("place")
-    return (levels.withColumn("target", target)
-            .withColumn("high", F.sum("target").over(order) / F.sum("target").over(whole))
-            .withColumn("low", F.coalesce(F.lag("high").over(order), F.lit(0.0)))
-            .withColumn("high", F.when(F.lead("place").over(order).isNull(), F.lit(1.0)).otherwise(F.col("high")))
-            .select("source", "source_size", "total", "target", "low", "high"))
+    block = F.least(F.lit(BLOCK_WORDS), F.floor(F.col("total") / MIX_BLOCKS), F.floor(F.least("source_size", "target") / SOURCE_BLOCKS))
+    return (levels.withColumn("target", target).withColumn("block_words", F.greatest(F.lit(1), block).cast("long"))
+            .withColumn("shift", F.conv(F.reverse(F.lpad(F.bin(F.col("place").cast("long")), 40, "0")), 2, 10).cast("double") / F.lit(float(1 << 40)))
+            .select("source", "source_size", "target", "block_words", "shift"))
 
 
 def document_sizes(documents: DataFrame) -> DataFrame:
@@ -80,49 +79,40 @@ def document_sizes(documents: DataFrame) -> DataFrame:
                             text_hash.alias("text_hash"), F.xxhash64(F.lit("mix"), "doc_id", text_hash).alias("place")).checkpoint()
 
 
-def block_words(total: int, slots: int = 1 << 20, most: int = 2048) -> int:
-    """Words of a block: about ``slots`` blocks, up to ``most`` words each."""
-    return max(1, min(most, total // slots))
-
-
 def lay_out(sized: DataFrame) -> DataFrame:
     """``sized`` with ``start``, the number of words before each document in its source's shuffled order."""
     return running_start(sized, "source", F.shiftrightunsigned("place", 56).cast("int"), ["place", "doc_id", "text_hash"], "size", "start")
 
 
-def mix_schedule(laid: DataFrame, targets: DataFrame, total: int, block: int) -> DataFrame:
-    """The mix in order: ``slot, source, start, doc_id, text_hash, first_word, words``.
+def mix_schedule(laid: DataFrame, targets: DataFrame) -> DataFrame:
+    """The mix: ``position, source, start, doc_id, text_hash, first_word, words``.
 
-    ``laid`` comes from :func:`lay_out`, ``targets`` from :func:`source_targets`. A slot
-    of ``block`` words that meets document borders has a row for each document in it.
+    ``laid`` comes from :func:`lay_out`, ``targets`` from :func:`source_targets`. The mix
+    runs by ``position`` (0 to 1), then ``source`` and ``start``. A slot that meets
+    document borders has a row for each document in it.
     """
-    n_slots = -(-total // block)
-    point = F.conv(F.reverse(F.lpad(F.bin("slot"), 40, "0")), 2, 10).cast("double") / F.lit(float(1 << 40))
-    slots = laid.sparkSession.range(n_slots).withColumnRenamed("id", "slot").withColumn("point", point)
-    spans = targets.filter("target > 0").withColumn("blocks", F.ceil(F.col("source_size") / block)).withColumn(
-        "cell", F.explode(F.sequence(F.floor(F.col("low") * GRID), F.floor(F.col("high") * GRID))))
-    owned = (slots.withColumn("cell", F.floor(F.col("point") * GRID)).join(spans.select("cell", "low", "high", "source", "blocks"), "cell")
-             .filter("point >= low and point < high").select("slot", "source", "blocks", F.lit(1).alias("one")))
-    chunk = F.floor(F.col("slot") * CHUNKS / F.lit(max(1, n_slots))).cast("int")
-    turns = running_start(owned, "source", chunk, ["slot"], "one", "turn").filter(F.col("turn") < PASSES * F.col("blocks"))
-    turns = turns.select("slot", F.col("source").alias("slot_source"), (F.col("turn") % F.col("blocks")).alias("slot_block"))
-    end = F.col("start") + F.col("size")
-    pieces = (laid.filter("size > 0")
-              .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block))))
-              .withColumn("from", F.greatest("start", F.col("block") * block))
-              .withColumn("to", F.least(end, (F.col("block") + 1) * block)))
-    same = F.col("source").eqNullSafe(F.col("slot_source")) & (F.col("block") == F.col("slot_block"))
-    return pieces.join(turns, same).select("slot", "source", "start", "doc_id", "text_hash", (F.col("from") - F.col("start")).alias("first_word"),
-                                           (F.col("to") - F.col("from")).alias("words"))
+    sources = targets.select(F.col("source").alias("of_source"), "source_size", F.round("target").cast("long").alias("wanted"), "block_words", "shift")
+    end, block, width = F.col("start") + F.col("size"), F.col("block"), F.col("block_words")
+    # Words of the source read before this pass, and before the slot.
+    before = F.col("pass") * F.col("source_size")
+    slot_start = before + block * width
+    slot_words = F.least(width, F.col("source_size") - block * width, F.col("wanted") - slot_start)
+    return (laid.filter("size > 0").join(sources, F.col("source").eqNullSafe(F.col("of_source")))
+            .withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(PASSES - 1)))).filter(before + F.col("start") < F.col("wanted"))
+            .withColumn("end", F.least(end, F.col("wanted") - before))
+            .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / width), F.floor((F.col("end") - 1) / width))))
+            .withColumn("from", F.greatest("start", block * width))
+            .withColumn("to", F.least("end", (block + 1) * width))
+            .select(((slot_start + F.col("shift") * slot_words) / F.col("wanted")).alias("position"), "source", "start", "doc_id", "text_hash",
+                    (F.col("from") - F.col("start")).alias("first_word"), (F.col("to") - F.col("from")).alias("words")))
 
 
 def mix_sources(documents: DataFrame, weights: list[float]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All documents laid out by source, the targets of the sources, and the schedule of the mix."""
     sized = document_sizes(documents)
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights).checkpoint()
-    total = targets.agg(F.coalesce(F.max("total"), F.lit(0))).first()[0]
     laid = lay_out(sized)
-    return laid, targets, mix_schedule(laid, targets, total, block_words(total))
+    return laid, targets, mix_schedule(laid, targets)
 
 
 def taken_words(laid: DataFrame, targets: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -135,7 +125,7 @@ def taken_words(laid: DataFrame, targets: DataFrame, schedule: DataFrame) -> Dat
 
 
 def mixed_documents(documents: DataFrame, weights: list[float]) -> DataFrame:
-    """``documents`` as the mix reads them: each whole text once for every slot that starts it.
+    """``documents`` as the mix reads them: each whole text once for every time the mix starts it.
 
     Documents that the mix does not start are left out, as are those without words.
     """

@@ -37,7 +37,23 @@ def test_sources_reach_their_targets(spark):
     for size, target in zip(sizes, want):
         (given, (taken, held)), = [(k, v) for k, v in by_source.items() if k[0] == size]
         assert abs(given[1] - target) < 1e-6 * max(1, target) and held == size
-        assert abs(taken - target) <= 25
+        assert abs(taken - target) <= 0.5
+
+
+def test_small_sources_reach_their_targets_beside_a_large_one(spark):
+    sizes = {"large": (40_000, 60_000), "small": (1, 500), "some": (3, 700), "tiny": (1, 1)}
+    sized = spark.createDataFrame([(i, source, size, i, i) for source, (rows, size) in sizes.items() for i in range(rows)],
+                                  "doc_id bigint, source string, size bigint, text_hash bigint, place bigint")
+    sources = sized.groupBy("source").agg({"size": "sum"}).toDF("source", "source_size")
+    targets = mixing.source_targets(sources, [1.0]).checkpoint()
+    assert targets.agg({"block_words": "max"}).first()[0] == mixing.BLOCK_WORDS
+    laid = mixing.lay_out(sized.filter("source != 'large'"))
+    schedule = mixing.mix_schedule(laid, targets)
+    taken = {r["source"]: r["taken"] for r in schedule.groupBy("source").agg({"words": "sum"}).toDF("source", "taken").collect()}
+    assert taken == {"small": 1500, "some": 6300, "tiny": 3}
+    # Every tenth of the mix holds a tenth of the source.
+    tenths = schedule.filter("source = 'some'").selectExpr("floor(position * 10) as tenth", "words").groupBy("tenth").sum("words").collect()
+    assert len(tenths) == 10 and all(abs(words - 630) <= 64 for _, words in tenths)
 
 
 def test_documents_are_repeated_or_left_out_whole(spark):
