@@ -18,8 +18,19 @@ from pyspark.sql import functions as F
 
 from tardy.llm.license_texts import LICENSE_NAMES, LICENSE_TEXTS, NOTICE_OPENINGS
 
-#: A line that opens with a copyright sign or word and a year, a name in brackets or another sign; and the rights line.
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n(©]*(?:(?:copyright|©|\(c\))[ \t]*(?:\(c\)|©|\d{4}|<|\[)[^\n]*|all rights reserved[^\p{L}\p{N}\n]*)$"
+#: What follows "copyright" where a line goes on as licence wording instead of naming a holder.
+WORDING = (r"notices?|holders?|holder's|owners?|owner's|ownership|laws?|licen[cs]\w*|statements?|disclaimers?|interests?|permissions?|protection|"
+           r"treat(?:y|ies)|rights?|status|conditions?|terms?|claims?|infringements?|information|management|material|works?|doctrines?|"
+           r"the[ \t]+(?:software|library)(?=,)|and|or|on|in|of|to|for|as|is|are|also|means|under|resulting|applies|that|which|with|if|may|must|shall|will")
+#: A part of a holder's name, or a year or address beside it.
+NAME = r"(?:\p{Lu}|[\d<\[(&-])\S*|(?i:and|of|the|by|for|de|van|von|der|et|al\.?|contributors|authors|others)[,.]?"
+#: A line that opens with a copyright word or sign and names a holder or year; and the rights line. "(c)" may also number a clause.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n(©]*(?:(?i:portions[ \t]+(?:are[ \t]+)?)?(?:©[^\n]*"
+    rf"|(?i:copyright)(?![\p{{L}}-])(?![ \t]*(?:$|[,;.)\"'”’](?![ \t]*(?:\d{{4}}|\(c\)))|(?i:{WORDING})\b))[^\n]*"
+    r"|(?i:\(c\))[ \t]*(?:(?i:copyright|\(c\))|©|\d{4}|<|\[)[^\n]*"
+    rf"|(?i:\(c\))(?:[ \t]+(?:{NAME}))+[ \t]*|(?i:\(c\))(?:[ \t]+\S+){{1,6}}[ \t]+(?:19|20)\d\d[^\p{{L}}\n]*)"
+    r"|(?i:all rights reserved)[^\p{L}\p{N}\n]*)$")
 #: Spellings that count as equal, after punctuation has become blanks.
 SPELLINGS = {
     "licence": "license", "licences": "licenses", "licenced": "licensed", "sub license": "sublicense",
@@ -31,7 +42,7 @@ SPELLINGS = {
 
 def canonical(text: Column) -> Column:
     """Canonical lines of a text, separated by single line feeds."""
-    plain = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}\n]+", " ")
+    plain = F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, "")), r"[^\p{L}\p{N}\n]+", " ")
     plain = F.regexp_replace(plain, r" ?\n[ \n]*", "\n")
     respelled = reduce(lambda c, pair: F.regexp_replace(c, rf"\b{pair[0].replace(' ', '[ ]')}\b", pair[1]), SPELLINGS.items(), plain)
     return F.trim(F.when(plain.rlike(r"licen[cs]|warrant|spdx|copyright"), respelled).otherwise(plain), F.lit(" \n"))

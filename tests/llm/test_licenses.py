@@ -1,3 +1,7 @@
+import re
+
+from pyspark.sql import functions as F
+
 from tardy.llm import licenses
 from tardy.llm.license_texts import BSD_3, MIT
 from tests.llm.corpora import documents
@@ -12,3 +16,20 @@ def test_licences_are_found_in_any_spelling(spark):
     assert [found[i]["license"] for i in range(10)] == ["MIT", "MIT", "MIT", "BSD-3-Clause"] + [None] * 4 + ["Apache-2.0", None]
     assert [found[i]["notices"] for i in range(6, 10)] == [[], ["MIT"], ["Apache-2.0"], ["CC-BY-NC-4.0", "GPL-3.0"]]
     assert licenses.scan_licenses(documents(spark, texts).filter("doc_id < 0")).count() == 0
+
+
+def test_copyright_lines_do_not_hide_a_licence(spark):
+    # Made-up holders.
+    lines = ["Copyright Jane Doe 2020", "(c) Jane Doe", "(c) jane doe, 2020", "Copyright The Foo Authors", "Portions Copyright (c) 2010 X", "# Copyright: Foo and others",
+             "© Jane Doe", "COPYRIGHT 2001-2003 FOO INC.", "Copyright by Jane Doe. All rights reserved.", "(C) Copyright 2004 Jane Doe <jane@example.org>"]
+    found = licenses.scan_licenses(documents(spark, [f"{line}\n\n{text}" for line in lines for text in (MIT, BSD_3)])).collect()
+    assert {r["doc_id"]: r["license"] for r in found} == {i: ["MIT", "BSD-3-Clause"][i % 2] for i in range(2 * len(lines))}
+
+
+def test_licence_wording_is_no_copyright_line(spark):
+    wording = ["copyright notice and this list", "COPYRIGHT HOLDERS AND CONTRIBUTORS", "copyright owner that is granting", "copyright law", "copyright license to reproduce",
+               "(c) You must retain, in the source form", "(c) under patent claims", "copyrighted by others", "copyright, patent and trademark notices"]
+    kept = documents(spark, wording).select(licenses.canonical(F.col("text")).alias("text")).filter("text = ''")
+    assert kept.count() == 0
+    broken = [re.sub(r" (?=copyright)", "\n", text, flags=re.I) for text in (MIT, BSD_3)]
+    assert sorted(r["license"] for r in licenses.scan_licenses(documents(spark, broken)).collect()) == ["BSD-3-Clause", "MIT"]
