@@ -78,6 +78,18 @@ LICENSE_TEXTS = [
     ("BSD-2-Clause", BSD_2), ("BSD-3-Clause", BSD_3), ("Zlib", ZLIB), ("Apache-2.0", APACHE_HEADER),
 ]
 
+#: Licence identifier and the digests of its long text in canonical form (``licenses.digest`` of ``licenses.canonical``).
+FULL_TEXT_DIGESTS = {
+    # With the appendix, without it, and without the line that ends the terms.
+    "Apache-2.0": ["7fc4eaaab3c37b95adc36eecd3bc24f8", "cc6e17dea971d2c607938173926934fe", "147b208dd396ecb8fa5ed0fc687ad08e"],
+    "GPL-2.0": ["e09481925e05c3f3d61d8ae9e9b02907"],
+    "GPL-3.0": ["e275b2360efa049d854ab18da16fc181"],
+    "LGPL-2.1": ["9da597ae00fe6d5476b1e45a4fbffe6e"],
+    "LGPL-3.0": ["04d1dd9425fdf8605bc9c007e522cf3e"],
+    "MPL-2.0": ["b5b7a0cf4994910cd0204fba4637d6ec"],
+    "CC0-1.0": ["1ddc3c8e63268231d5c52e01cb9d2eed"],
+}
+
 #: Licence identifier and the ways notices name it.
 LICENSE_NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0"],

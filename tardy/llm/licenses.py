@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardy.llm.license_texts import LICENSE_NAMES, LICENSE_TEXTS, NOTICE_OPENINGS
+from tardy.llm.license_texts import FULL_TEXT_DIGESTS, LICENSE_NAMES, LICENSE_TEXTS, NOTICE_OPENINGS
 
 #: What follows "copyright" where a line goes on as licence wording instead of naming a holder.
 WORDING = (r"notices?|holders?|holder's|owners?|owner's|ownership|laws?|licen[cs]\w*|statements?|disclaimers?|interests?|permissions?|protection|"
@@ -59,7 +59,10 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     lines = [{"license": name, "text": f"{opening} {article}{spelled}", "notice": True} for name, names in LICENSE_NAMES.items()
              for spelled in names for opening in NOTICE_OPENINGS for article in ("", "the ")]
     rows = F.from_json(F.lit(json.dumps(texts + lines)), "array<struct<license string, text string, notice boolean>>")
-    return spark.range(1).select(F.inline(rows)).select("license", digest(canonical(F.col("text"))).alias("digest"), "notice").distinct()
+    built_in = spark.range(1).select(F.inline(rows)).select("license", digest(canonical(F.col("text"))).alias("digest"), "notice")
+    long = [{"license": name, "digest": known, "notice": False} for name, digests in FULL_TEXT_DIGESTS.items() for known in digests]
+    digests = F.from_json(F.lit(json.dumps(long)), "array<struct<license string, digest string, notice boolean>>")
+    return built_in.union(spark.range(1).select(F.inline(digests))).distinct()
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:

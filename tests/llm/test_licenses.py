@@ -1,5 +1,7 @@
 import re
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tardy.llm import licenses
@@ -33,3 +35,14 @@ def test_licence_wording_is_no_copyright_line(spark):
     assert kept.count() == 0
     broken = [re.sub(r" (?=copyright)", "\n", text, flags=re.I) for text in (MIT, BSD_3)]
     assert sorted(r["license"] for r in licenses.scan_licenses(documents(spark, broken)).collect()) == ["BSD-3-Clause", "MIT"]
+
+
+def test_long_licences_are_found_by_their_full_text(spark):
+    folder = Path("/usr/share/common-licenses")
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    at_hand = {name: license for name, license in files.items() if (folder / name).exists()}
+    if not at_hand:
+        pytest.skip("no licence texts on this machine")
+    texts = [(folder / name).read_text(encoding="utf-8") for name in at_hand]
+    found = {r["doc_id"]: r["license"] for r in licenses.scan_licenses(documents(spark, texts + [f"{t}\nand more" for t in texts])).collect()}
+    assert [found[i] for i in range(2 * len(texts))] == [*at_hand.values()] + [None] * len(texts)
