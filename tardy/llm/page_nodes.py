@@ -5,9 +5,15 @@ from __future__ import annotations
 import re
 from html import unescape
 
+INSIDE_TAG = r"(?:[^<>\"']|\"[^\"]*\"|'[^']*')*"
+#: An svg ends with itself, at its end tag or, without one, at the first element that only a page can hold.
+DRAWING = (rf"<svg(?=[\s/>]){INSIDE_TAG}(?:(?<=/)>|>(?:[^<]+|<foreignobject(?=[\s/>]).*?(?:</foreignobject\s*>|\Z)"
+           r"|<(?!/svg\s*>|/?(?:body|div|p|h[1-6]|ul|ol|dl|li|dt|dd|table|pre|blockquote|center|img|span|br|hr|article|section|main|nav|header|footer|aside)[\s/>]))*"
+           r"(?:</svg\s*>)?)")
+#: Comments, elements without page text, and tags. A head has no text but its title, and may lack its end tag.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|head)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>?", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|{DRAWING}|<(script|style|noscript|noframes|template|textarea|select|iframe|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    rf"|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({INSIDE_TAG})>?", re.S | re.I)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role|itemprop|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 

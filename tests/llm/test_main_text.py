@@ -24,6 +24,19 @@ def test_unclosed_blocks_end_by_rule():
     assert [n[1] for n in nodes if n[1]] == ["html", "ul", "li", "li", "p", "table", "tr", "td", "td"]
 
 
+@pytest.mark.parametrize("html, kept", [
+    ("<head><title>T</title><meta name=a><body><article><p>a</p></article>", ["a"]),
+    ("<head><title>T</title><style>b{}</style><div>a</div>", ["a"]),
+    ("<html><head><title>T</title><script>x</script></head><p>a", ["a"]),
+    ("<p>a</p><svg width='1' /><p>b</p><svg><text>x</text></svg><p>c</p>", ["a", "b", "c"]),
+    ("<p>a <svg viewBox='0 0 1 1'><path d='M0'/><p>b</p>", ["a", "b"]),
+    ("<svg><foreignObject><div>x</div></foreignObject><text>y</text></svg><p>a</p>", ["a"]),
+    ("<svg-icon></svg-icon><select-box>a</select-box>", ["a"]),
+])
+def test_elements_without_end_tag_do_not_hide_the_page(html, kept):
+    assert [t for t in parse(html)[1] if t] == kept
+
+
 def test_choice_has_no_contradictions():
     rng = random.Random(1)
     nodes = [[-1, "html", "", "", 0]] + [[rng.randrange(i), "div", "", "", 0] for i in range(1, 12)]
