@@ -12,7 +12,6 @@ with score 0. Whole texts are parsed, in blocks of :data:`BLOCK` characters.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,9 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 UNKNOWN = "und"
-#: Different characters told apart; rarer letters share one code that no labelled text holds.
+#: Symbols of a phrase table. Every language writes its own letters with them, one symbol each or, beyond its most
+#: frequent ones, two; a letter that its labelled text lacks is UNSEEN and ends every phrase.
 SYMBOLS = 64
-GAP, RARE, PAD = 0, 1, SYMBOLS - 1
+GAP, UNSEEN, PAD = 0, 1, SYMBOLS - 1
+#: Number of the first letter; the numbers below are the gap, letters without labelled text, and padding.
+FIRST_LETTER, PADDING = 3, 2
 BLOCK = 256
 #: Characters parsed at once.
 PART = 1 << 21
@@ -50,19 +52,39 @@ def labelled_text(documents: DataFrame, per_language: int = 400, piece: int = 20
     return pieces
 
 
-def symbol_codes(pieces: dict[str, list[str]]) -> np.ndarray:
-    """The code of every character: letters without case, all else a gap."""
-    letters = Counter(ch for texts in pieces.values() for text in texts for ch in text.lower() if ch.isalpha())
-    ranked = sorted(letters, key=lambda ch: (-letters[ch], ch))[:PAD - RARE - 1]
-    known = {ch: RARE + 1 + i for i, ch in enumerate(ranked)}
-    return np.fromiter((known.get(ch.lower(), RARE) if (ch := chr(point)).isalpha() else GAP
-                        for point in range(0x110000)), np.uint8, 0x110000)
+def letter_numbers(pieces: dict[str, list[str]]) -> np.ndarray:
+    """The number of every character: labelled letters without case, all other letters alike, all else a gap."""
+    letters = sorted({ch for texts in pieces.values() for text in texts for ch in text.lower() if ch.isalpha()})
+    known = {ch: FIRST_LETTER + i for i, ch in enumerate(letters)}
+    return np.fromiter((known.get(ch.lower(), UNSEEN) if (ch := chr(point)).isalpha() else GAP
+                        for point in range(0x110000)), np.int32, 0x110000)
 
 
-def encode(text: str, codes: np.ndarray) -> np.ndarray:
-    """Symbols of a text; of consecutive gaps the first stays."""
-    symbols = codes[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
-    return symbols[(symbols != GAP) | (np.concatenate(([RARE], symbols[:-1])) != GAP)]
+def encode(text: str, numbers: np.ndarray) -> np.ndarray:
+    """Letter numbers of a text; of consecutive gaps the first stays."""
+    found = numbers[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
+    return found[(found != GAP) | (np.concatenate(([UNSEEN], found[:-1])) != GAP)]
+
+
+def spelling(held: np.ndarray, count: int) -> np.ndarray:
+    """How a language with the text ``held`` writes the letter numbers up to ``count``: a row of symbols for each.
+
+    Letters have one symbol, as far as these suffice; otherwise the rarer ones have two,
+    the first of which stands for nothing else. That is enough for 3,721 letters.
+    """
+    used, times = np.unique(held[held >= FIRST_LETTER], return_counts=True)
+    ranked = used[np.lexsort((used, -times))]
+    free = PAD - UNSEEN - 1
+    leads = min(free, max(0, -(-(len(ranked) - free) // (free - 1))))
+    written = np.full((count, 2 if leads else 1), PAD, np.uint8)
+    written[:, 0] = UNSEEN
+    written[GAP, 0], written[PADDING, 0] = GAP, PAD
+    single, double = ranked[:free - leads], ranked[free - leads:free - leads + leads * free]
+    written[single, 0] = UNSEEN + 1 + leads + np.arange(len(single))
+    if leads:
+        written[double, 0] = UNSEEN + 1 + np.arange(len(double)) // free
+        written[double, 1] = UNSEEN + 1 + np.arange(len(double)) % free
+    return written
 
 
 def phrase_table(symbols: list[int]) -> np.ndarray:
@@ -106,17 +128,19 @@ def phrase_table(symbols: list[int]) -> np.ndarray:
 
 
 def fit(documents: DataFrame, characters: int = 12_000) -> dict:
-    """The parser: character codes and a phrase table of up to ``characters`` symbols per language."""
+    """The parser: letter numbers, and spelling and phrase table of up to ``characters`` characters per language."""
     pieces = labelled_text(documents)
-    codes = symbol_codes(pieces)
-    tables, bits = {}, []
+    numbers = letter_numbers(pieces)
+    spellings, tables, bits = [], {}, []
     for lang, texts in sorted(pieces.items()):
-        coded = [encode(text, codes) for text in texts]
+        coded = [encode(text, numbers) for text in texts]
         share = -(-characters // len(coded))
         held = np.concatenate([c[:share] for c in coded] + [c[share:] for c in coded])[:characters]
-        tables[lang] = phrase_table(held.tolist())
+        spellings.append(spelling(held, max(FIRST_LETTER, numbers.max() + 1)))
+        symbols = spellings[-1][held].ravel()
+        tables[lang] = phrase_table(symbols[symbols != PAD].tolist())
         bits.append(np.log2(len(held) + 1))
-    return {"codes": codes, "tables": tables, "bits": np.array(bits)}
+    return {"numbers": numbers, "spellings": spellings, "tables": tables, "bits": np.array(bits)}
 
 
 def phrases(blocks: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -131,17 +155,17 @@ def phrases(blocks: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 def _predict(texts: list[str | None], model: dict) -> tuple[list[str], list[float]]:
     """Language and score of each text."""
-    codes, tables = model["codes"], model["tables"]
-    coded = [encode(text or "", codes) for text in texts]
+    tables = model["tables"]
+    coded = [encode(text or "", model["numbers"]) for text in texts]
     lettered = np.array([bool((c != GAP).any()) for c in coded])
     rows = np.array([-(-len(c) // BLOCK) for c in coded])
-    blocks = np.full((rows.sum(), BLOCK), PAD, np.uint8)
+    blocks = np.full((rows.sum(), BLOCK), PADDING, np.int32)
     flat, ends = blocks.reshape(-1), np.cumsum(rows)
-    for symbols, end, count in zip(coded, ends, rows):
-        flat[(end - count) * BLOCK:(end - count) * BLOCK + len(symbols)] = symbols
+    for letters, end, count in zip(coded, ends, rows):
+        flat[(end - count) * BLOCK:(end - count) * BLOCK + len(letters)] = letters
     owner = np.repeat(np.arange(len(coded)), rows)
-    cost = np.stack([bits * np.bincount(owner, phrases(blocks, table), len(coded))
-                     for table, bits in zip(tables.values(), model["bits"])], axis=1)
+    cost = np.stack([bits * np.bincount(owner, phrases(written[blocks].reshape(len(blocks), -1), table), len(coded))
+                     for written, table, bits in zip(model["spellings"], tables.values(), model["bits"])], axis=1)
     best = cost.argmin(axis=1)
     score = 1 / np.exp2(np.maximum(cost.min(axis=1, keepdims=True) - cost, -60)).sum(axis=1)
     names = list(tables)
