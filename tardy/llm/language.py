@@ -210,8 +210,11 @@ def held_out(doc_id: Column, parts: int = 4, part: int = 2) -> Column:
 
 
 def drop_unidentified(documents: DataFrame) -> DataFrame:
-    """``documents`` without those in no language; a missing ``lang`` is filled with the prediction."""
-    whole = documents.select(F.struct("*").alias("document"), "text")
+    """``documents`` without NULL texts and texts without letters, which are in no language.
+
+    A missing ``lang`` is filled with the prediction; that is ``und`` when no document is labelled for fitting.
+    """
+    whole = documents.filter(F.col("text").rlike(r"\p{L}")).select(F.struct("*").alias("document"), "text")
     found = identify_languages(whole, documents.filter(~held_out(F.col("doc_id"))), ["document"])
-    return found.filter(F.col("lang_pred") != UNKNOWN).select(
+    return found.select(
         *[F.coalesce("document.lang", "lang_pred").alias("lang") if c == "lang" else F.col(f"document.`{c}`") for c in documents.columns])
