@@ -158,8 +158,12 @@ def find_benchmark_words(documents: DataFrame, benchmark: DataFrame, window: int
     more than one group of items the rows of a document are brought together again by
     ``doc_id`` and text, so equal rows then give one row each with the same values.
     """
-    context, groups = documents.sparkSession.sparkContext, item_groups(benchmark, automaton_words)
-    found = None
+    return _scan_groups(documents, item_groups(benchmark, automaton_words), window).drop("text_hash")
+
+
+def _scan_groups(documents: DataFrame, groups: list[list[tuple[str | None, bytes]]], window: int) -> DataFrame:
+    """``doc_id, text_hash, n_words, hit_runs, items``, with the hits of all groups in the whole text."""
+    context, found = documents.sparkSession.sparkContext, None
     for items in groups:
         texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
         part = scan_texts(texts, _marker(context.broadcast(items), window),
@@ -169,7 +173,7 @@ def find_benchmark_words(documents: DataFrame, benchmark: DataFrame, window: int
             F.col("doc_id").eqNullSafe(F.col("doc_id_2")) & (F.col("text_hash") == F.col("text_hash_2"))).select(
             "doc_id", "text_hash", "n_words", _merged_runs("hit_runs", "hit_runs_2").alias("hit_runs"),
             F.array_sort(F.array_union("items", "items_2")).alias("items"))
-    return found.drop("text_hash")
+    return found
 
 
 def _merged_runs(one: str, other: str) -> F.Column:
@@ -185,41 +189,45 @@ def _merged_runs(one: str, other: str) -> F.Column:
     return F.array_sort(F.concat(starts, ends))
 
 
-def remove_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10,
-                              most_covered: float = 0.5) -> DataFrame:
+def remove_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10, most_covered: float = 0.5,
+                              automaton_words: int = AUTOMATON_WORDS) -> DataFrame:
     """``documents`` without the passages that match the benchmark.
 
     A run of hit words is cut out from the first to the last of its words. A document
     with more than ``most_covered`` of its words hit is removed whole; all others stay,
-    unchanged where nothing was hit.
+    unchanged where nothing was hit. All items count together, in however many groups
+    they are matched.
     """
-    columns = documents.columns
-    cleaned = documents
-    for items in item_groups(benchmark, AUTOMATON_WORDS):
-        rows = cleaned.select(F.col("text").alias("whole"), F.struct(*[F.col(f"`{c}`") for c in columns if c != "text"]).alias("rest"), "text")
-        scanned = scan_texts(rows, _cutter(documents.sparkSession.sparkContext.broadcast(items), window),
-                             "covered double, cleaned string")
-        cleaned = scanned.filter(F.col("covered") <= most_covered).select(
-            *[F.coalesce("cleaned", "whole").alias("text") if c == "text" else F.col(f"rest.`{c}`") for c in columns])
-    return cleaned
+    columns, groups = documents.columns, item_groups(benchmark, automaton_words)
+    rows = documents.select(F.col("text").alias("whole"), F.struct(*[F.col(f"`{c}`") for c in columns if c != "text"]).alias("rest"), "text")
+    if len(groups) == 1:
+        scanned = scan_texts(rows, _cutter(documents.sparkSession.sparkContext.broadcast(groups[0]), window), "covered double, cleaned string")
+    else:
+        hits = _scan_groups(documents, groups, window).filter(F.size("hit_runs") > 0).select(
+            F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), "hit_runs").dropDuplicates(["hit_id", "hit_hash"])
+        here = F.col("rest.doc_id").eqNullSafe(F.col("hit_id")) & (F.xxhash64("text") == F.col("hit_hash"))
+        scanned = scan_texts(rows.join(hits, here, "left").drop("hit_id", "hit_hash"), lambda: _without_runs, "covered double, cleaned string", ("hit_runs",))
+    return scanned.filter(F.col("covered") <= most_covered).select(
+        *[F.coalesce("cleaned", "whole").alias("text") if c == "text" else F.col(f"rest.`{c}`") for c in columns])
 
 
 def _cutter(items, window: int) -> Callable[[], Callable[[bytes], tuple]]:
     """Scan a text for its share of hit words and, if there are any, the text without them."""
     def make() -> Callable[[bytes], tuple]:
         mark = _marker(items, window)()
-
-        def scan(text: bytes) -> tuple:
-            words, runs, _ = mark(text)
-            if not runs:
-                return 0.0, None
-            filled = np.frombuffer(text.translate(WORD_BYTES), np.uint8) != 0x20
-            borders = np.flatnonzero(np.diff(np.concatenate(([False], filled, [False])))).reshape(-1, 2)
-            kept, at = [], 0
-            for start, end in zip(runs[::2], runs[1::2]):
-                kept.append(text[at:borders[start, 0]])
-                at = borders[end - 1, 1]
-            hit = sum(runs[1::2]) - sum(runs[::2])
-            return hit / words, b"".join([*kept, text[at:]]).decode()
-        return scan
+        return lambda text: _without_runs(text, mark(text)[1])
     return make
+
+
+def _without_runs(text: bytes, runs: list[int] | None) -> tuple[float, str | None]:
+    """The share of words in ``runs`` and, if there are any, the text without them."""
+    if not runs:
+        return 0.0, None
+    filled = np.frombuffer(text.translate(WORD_BYTES), np.uint8) != 0x20
+    borders = np.flatnonzero(np.diff(np.concatenate(([False], filled, [False])))).reshape(-1, 2)
+    kept, at = [], 0
+    for start, end in zip(runs[::2], runs[1::2]):
+        kept.append(text[at:borders[start, 0]])
+        at = borders[end - 1, 1]
+    hit = sum(runs[1::2]) - sum(runs[::2])
+    return hit / len(borders), b"".join([*kept, text[at:]]).decode()

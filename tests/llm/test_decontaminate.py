@@ -50,3 +50,16 @@ def test_passages_are_cut_and_clean_documents_stay(spark):
     assert kept == {0: clean, 1: f"{clean}. ! {clean}", 3: None}
     assert decontaminate.remove_benchmark_passages(docs, benchmark.filter("item_id = 'x'")).count() == 4
     assert decontaminate.find_benchmark_words(docs.filter("doc_id < 0"), benchmark).count() == 0
+
+
+def test_passages_are_cut_alike_in_one_and_in_many_groups(spark):
+    rng = random.Random(10)
+    items, texts, benchmark = tables(spark, rng)
+    first, second = prose(rng, 30), prose(rng, 30)
+    benchmark = benchmark.union(spark.createDataFrame([("40", first), ("41", second), ("42", " ".join(first.split()[25:] + second.split()[:5]))], benchmark.schema))
+    # Three tenths of the words lie in each of two items; and an item runs over the border of two others.
+    docs = documents(spark, [*texts, f"{first} {prose(rng, 40, 'xyz')} {second}", f"{prose(rng, 90, 'xyz')} {first} {second}", (3, texts[3])])
+    one, many = ([tuple(r) for r in decontaminate.remove_benchmark_passages(docs, benchmark, automaton_words=most).collect()] for most in (1_000_000, 40))
+    assert sorted(one, key=repr) == sorted(many, key=repr)
+    kept = {r[0] for r in many}
+    assert len(texts) not in kept and len(texts) + 1 in kept
