@@ -11,9 +11,10 @@ Repeated items count once; an item without an id still hits, but is not listed.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -118,21 +119,27 @@ class ItemAutomaton:
                 at = self.report[self.link[at]]
 
 
-def item_groups(benchmark: DataFrame, most_words: int) -> list[list[tuple[str | None, bytes]]]:
-    """The test items in groups of at most ``most_words`` words (or one longer item).
+def item_groups(benchmark: DataFrame, most_words: int) -> Iterator[list[tuple[str | None, bytes]]]:
+    """The test items in groups of at most ``most_words`` words (or one longer item); at least one group.
 
-    The items are the query set; they are read one partition at a time.
+    The items are read one partition at a time, and only one group is held.
     """
-    groups, words = [[]], 0
+    group, words = [], 0
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).filter("text is not null").distinct()
     for name, text in items.toLocalIterator():
         size = len(text.translate(WORD_BYTES).split())
         if words and words + size > most_words:
-            groups.append([])
-            words = 0
-        groups[-1].append((name, bytes(text)))
+            yield group
+            group, words = [], 0
+        group.append((name, bytes(text)))
         words += size
-    return groups
+    yield group
+
+
+def shared_groups(benchmark: DataFrame, most_words: int) -> list[Broadcast]:
+    """The groups of :func:`item_groups` for the tasks; Spark keeps them in files, not in the driver's memory."""
+    context = benchmark.sparkSession.sparkContext
+    return [context.broadcast(group) for group in item_groups(benchmark, most_words)]
 
 
 def _marker(items, window: int) -> Callable[[], Callable[[bytes], tuple]]:
@@ -158,15 +165,15 @@ def find_benchmark_words(documents: DataFrame, benchmark: DataFrame, window: int
     more than one group of items the rows of a document are brought together again by
     ``doc_id`` and text, so equal rows then give one row each with the same values.
     """
-    return _scan_groups(documents, item_groups(benchmark, automaton_words), window).drop("text_hash")
+    return _scan_groups(documents, shared_groups(benchmark, automaton_words), window).drop("text_hash")
 
 
-def _scan_groups(documents: DataFrame, groups: list[list[tuple[str | None, bytes]]], window: int) -> DataFrame:
+def _scan_groups(documents: DataFrame, groups: list[Broadcast], window: int) -> DataFrame:
     """``doc_id, text_hash, n_words, hit_runs, items``, with the hits of all groups in the whole text."""
-    context, found = documents.sparkSession.sparkContext, None
+    found = None
     for items in groups:
         texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-        part = scan_texts(texts, _marker(context.broadcast(items), window),
+        part = scan_texts(texts, _marker(items, window),
                           "n_words bigint, hit_runs array<bigint>, items array<string>")
         found = part if found is None else found.join(
             part.select(*[F.col(c).alias(f"{c}_2") for c in part.columns]).dropDuplicates(["doc_id_2", "text_hash_2"]),
@@ -198,10 +205,10 @@ def remove_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window
     unchanged where nothing was hit. All items count together, in however many groups
     they are matched.
     """
-    columns, groups = documents.columns, item_groups(benchmark, automaton_words)
+    columns, groups = documents.columns, shared_groups(benchmark, automaton_words)
     rows = documents.select(F.col("text").alias("whole"), F.struct(*[F.col(f"`{c}`") for c in columns if c != "text"]).alias("rest"), "text")
     if len(groups) == 1:
-        scanned = scan_texts(rows, _cutter(documents.sparkSession.sparkContext.broadcast(groups[0]), window), "covered double, cleaned string")
+        scanned = scan_texts(rows, _cutter(groups[0], window), "covered double, cleaned string")
     else:
         hits = _scan_groups(documents, groups, window).filter(F.size("hit_runs") > 0).select(
             F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), "hit_runs").dropDuplicates(["hit_id", "hit_hash"])

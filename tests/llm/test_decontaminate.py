@@ -63,3 +63,11 @@ def test_passages_are_cut_alike_in_one_and_in_many_groups(spark):
     assert sorted(one, key=repr) == sorted(many, key=repr)
     kept = {r[0] for r in many}
     assert len(texts) not in kept and len(texts) + 1 in kept
+
+
+def test_shared_items_are_not_held(spark):
+    benchmark = spark.range(50).selectExpr("cast(id as string) as item_id", "concat('a b c ', id) as text")
+    groups = decontaminate.item_groups(benchmark, 40)
+    assert len(next(groups)) == 10 and sum(map(len, groups)) == 40
+    shared = decontaminate.shared_groups(benchmark, 40)
+    assert len(shared) == 5 and not any(hasattr(group, "_value") for group in shared)
