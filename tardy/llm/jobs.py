@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardy.llm import decontaminate, language, licenses, line_rules, main_text, mixing, quality, repeats, ring, simhash
+from tardy.llm import decontaminate, language, licenses, line_rules, main_text, mixing, packing, quality, repeats, ring, simhash
 from tardy.sources.tables import read_table
 
 SHARDS = 24
@@ -71,3 +71,10 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     return main_text.extract_main_text(read_table(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every document cut into pieces that fill training sequences of 1,024 tokens."""
+    pieces = packing.pack_documents(read_table(spark, root, "documents"))
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
