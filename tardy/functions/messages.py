@@ -34,44 +34,65 @@ MESSAGE = T.StructType([
     T.StructField("@ts-tts", T.StringType()),
 ])
 
-_STRICT = {"allowSingleQuotes": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: Follows a value that is read as the first of two array elements; it is missing if the value ends the array itself.
+_END = "~end of value~"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def once(value: Column) -> Column:
+    """``value`` as a generated column, which Spark computes once per row.
+
+    Spark copies an ordinary column into every later filter and projection that uses it,
+    so a payload would be parsed again for each of its fields. A select takes one such column.
+    """
+    return F.explode_outer(F.array(value))
+
+
 def payload_text(raw: Column | str) -> Column:
     """Message bytes as text; invalid UTF-8 sequences become U+FFFD."""
     return F.make_valid_utf8(_col(raw).cast("string"))
 
 
-def json_values(text: Column | str) -> Column:
-    """The JSON values in a text as an array of texts, NULL if it is not valid JSON.
+def json_value(text: Column | str) -> Column:
+    """The text of exactly one JSON value, NULL for anything else.
 
-    The text is read as the inside of an array, so anything before or after a value shows.
+    The text is read as the first of two array elements, so anything before or after a value shows.
     """
-    return F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), T.ArrayType(T.StringType()), _STRICT)
+    values = F.from_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_END}"]')), T.ArrayType(T.StringType()), _STRICT)
+    return _first(values, lambda found: F.when((F.size(found) == 2) & (found[1] == _END), found[0]))
+
+
+def _first(parsed: Column, build) -> Column:
+    """``build(parsed)``, where ``parsed`` is computed once however often ``build`` uses it."""
+    return F.transform(F.array(parsed), build)[0]
 
 
-def is_json(text: Column | str) -> Column:
-    """Whether a text is exactly one JSON value."""
-    return F.coalesce(F.size(json_values(text)) == 1, F.lit(False))
+def _starts_object(text: Column) -> Column:
+    return text.rlike(r"\A[ \t\r\n]*\{")
 
 
 def json_object(text: Column | str) -> Column:
     """The text of a value that is one JSON object, NULL for anything else."""
-    values = json_values(text)
-    return F.when(_col(text).rlike(r"\A[ \t\r\n]*\{") & (F.size(values) == 1), values[0])
+    return F.when(_starts_object(_col(text)), json_value(text))
 
 
 def _decode(text: Column, names: list[str], branches: dict[str, T.StructType]) -> Column:
-    whole = json_object(text)
-    top = F.from_json(whole, _texts(*names, *branches), _STRICT)
-    return F.when(text.isNotNull(), F.struct(
-        *[top[name].alias(name) for name in names],
-        *[F.from_json(top[name], fields, _STRICT).alias(name) for name, fields in branches.items()],
-        F.when(whole.isNull(), text).alias(CORRUPT)))
+    """The record in ``text``: one parse of the whole, and one of each branch."""
+    padded = F.concat(F.lit("["), text, F.lit(f',{{"{CORRUPT}":"{_END}"}}]'))
+
+    def record(found: Column) -> Column:
+        valid = F.coalesce(_starts_object(text) & (F.size(found) == 2) & (found[1][CORRUPT] == _END), F.lit(False))
+        top = lambda name: F.when(valid, found[0][name])
+        return F.when(text.isNotNull(), F.struct(
+            *[top(name).alias(name) for name in names],
+            *[F.from_json(top(name), fields, _STRICT).alias(name) for name, fields in branches.items()],
+            F.when(~valid, text).alias(CORRUPT)))
+
+    return _first(F.from_json(padded, T.ArrayType(_texts(*names, *branches, CORRUPT)), _STRICT), record)
 
 
 def decode_plan(text: Column | str) -> Column:

@@ -22,7 +22,7 @@ CHANGE_TOPIC = "changes"
 
 def _decoded(messages: DataFrame, decoder) -> DataFrame:
     text = msg.payload_text("value")
-    return messages.withColumn("_text", text).withColumn("_r", decoder(F.col("_text")))
+    return messages.withColumn("_text", text).withColumn("_r", msg.once(decoder(F.col("_text"))))
 
 
 def _usable(df: DataFrame) -> Column:

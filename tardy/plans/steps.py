@@ -94,7 +94,7 @@ def stream_preview_sink(spark: SparkSession, root: str, rows: int = 20) -> DataF
     """A preview of a stream: the first ``rows`` decoded changes of every micro-batch."""
     use_utc(spark)
     stream = topics.file_stream(spark, table_path(root, "change_messages"))
-    decoded = stream.select("partition", "offset", msg.decode_change(msg.payload_text("value")).alias("_r"))
+    decoded = stream.select("partition", "offset", msg.once(msg.decode_change(msg.payload_text("value"))).alias("_r"))
     preview = decoded.select("partition", "offset", *msg.change_fields(F.col("_r")))
     base = scratch_path(spark, "preview")
 
@@ -113,7 +113,7 @@ def json_decode(spark: SparkSession, root: str) -> DataFrame:
     """Change messages decoded against their schema, rejects kept as text."""
     use_utc(spark)
     return change_messages(spark, root).select(
-        "partition", "offset", msg.decode_change(msg.payload_text("value")).alias("record"))
+        "partition", "offset", msg.once(msg.decode_change(msg.payload_text("value"))).alias("record"))
 
 
 def struct_expand(spark: SparkSession, root: str) -> DataFrame:

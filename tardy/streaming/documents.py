@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tardy.functions.messages import json_object, payload_text, string_id
+from tardy.functions.messages import json_object, once, payload_text, string_id
 from tardy.functions.times import hour_bucket
 from tardy.operators.delays import latest_by
 from tardy.sources import store
@@ -50,10 +50,11 @@ def message_documents(messages: DataFrame, run_at: dt.datetime) -> DataFrame:
     """Documents carried by messages: JSON objects with a string ``@id``, one per message."""
     collection = F.create_map(*[x for k, v in TOPIC_COLLECTIONS.items() for x in (F.lit(k), F.lit(v))])
     text = payload_text("value")
+    both = once(F.struct(json_object(text).alias("_object"), F.try_parse_json(text).alias("_v")))
     parsed = messages.select(collection[F.col("topic")].alias("collection"), text.alias("_text"),
-                             F.try_parse_json(text).alias("_v"), F.col("timestamp").alias("_ts"),
-                             F.col("partition").alias("_partition"), F.col("offset").alias("_offset"))
-    usable = json_object("_text").isNotNull() & F.col("doc_id").isNotNull() & F.col("collection").isNotNull()
+                             both.alias("_both"), F.col("timestamp").alias("_ts"),
+                             F.col("partition").alias("_partition"), F.col("offset").alias("_offset")).select("*", "_both.*")
+    usable = F.col("_object").isNotNull() & F.col("doc_id").isNotNull() & F.col("collection").isNotNull()
     bucket = hour_bucket(F.lit(run_at).cast("timestamp"), 1)
     is_plan = F.col("collection") == "timetable"
     return parsed.withColumn("doc_id", string_id("_text", F.col("_v"))).filter(usable).select(

@@ -24,6 +24,10 @@ PAYLOADS = [
     ('{"@id": "a"} x', "not_json", False),
     ('{"@id": "a"},{"@id": "b"}', "not_json", False),
     ("{'@id': 'a'}", "not_json", False),
+    ('{"@id": "a"}] x', "not_json", False),
+    ('{"@id": "a"}]', "not_json", False),
+    ('{"@id": NaN}', "not_json", False),
+    ('{"@id": "b", "dp": {"@pt": -Infinity}}', "not_json", False),
     ('{"@id": "a"', "not_json", False),
     ('{"@id": "x", "@id": "a"}', None, True),
     ('{"@id": "a", "tl": "x", "dp": 5}', None, True),
@@ -90,3 +94,12 @@ def test_summaries_keep_departures_after_today(spark, tmp_path, root):
                 report.delay_by_train_type, report.delay_by_journey_class):
         assert job(spark, str(tmp_path)).count() > 0, job.__name__
     assert report.delay_report(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("around", ["\n" * 200_000, f"<!--{'-+' * 100_000}-->", f"<?x {'?' * 200_000} ?>"])
+def test_long_text_around_a_body(spark, around):
+    body = f"{around}<timetable><s id='a'/></timetable>{around}"
+    row = spark.createDataFrame([(200, body)], "status int, body string")
+    assert row.select(feed_xml.outcome("status", "body", feed_xml.parse_timetable("body"))).first()[0] == "ok"
+    long_type = f"<!DOCTYPE timetable [{'<!ELEMENT s ANY>' * 10_000}]><timetable><s/></timetable>"
+    assert spark.createDataFrame([(long_type,)], "body string").select(feed_xml.has_timetable_root("body")).first()[0]
