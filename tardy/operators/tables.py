@@ -97,6 +97,15 @@ def refreshed_delays(timetable: DataFrame, changes: DataFrame, stored: DataFrame
     return delays_from(plans, latest)
 
 
+def changed_rows(stored: DataFrame, updates: DataFrame, key: str = "stop_id") -> DataFrame:
+    """The updates that differ from the stored row of their key, or have none."""
+    old = stored.select(*[F.col(c).alias(f"_old_{c}") for c in updates.columns])
+    same = F.col(key) == F.col(f"_old_{key}")
+    for name in updates.columns:
+        same = same & F.col(name).eqNullSafe(F.col(f"_old_{name}"))
+    return updates.join(old, same, "left_anti")
+
+
 def refresh(timetable: DataFrame, changes: DataFrame, stored: DataFrame) -> DataFrame:
     """The new delay history after one refresh (before the staging purge)."""
     updates = refreshed_delays(timetable, changes, stored)
