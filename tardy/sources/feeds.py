@@ -4,15 +4,17 @@
 of the following hour, plus one recent-changes request per station.
 ``fetch`` performs the HTTP requests on the executors with
 ``mapInPandas``: the requests are spread over ``partitions`` tasks (default:
-one for each core), each
-task keeps status, body or transport error for every request, and no
-response passes through the driver.
+one for each core). Each task keeps to a request rate, tries again what may pass,
+and keeps status, body or transport error for every request. No response
+passes through the driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,7 +26,9 @@ from tardy.functions.times import FEED_ZONE, instant_to_local
 Transport = Callable[[str, dict], tuple]
 
 RESPONSE_SCHEMA = ("request_id long, station_eva long, feed string, url string, "
-                   "requested_at timestamp, status int, body string, error string")
+                   "requested_at timestamp, status int, body string, error string, attempts int")
+#: Statuses of a service that is busy or down for a while.
+PASSING = frozenset({408, 425, 429, 500, 502, 503, 504})
 
 
 def request_plan(stations: DataFrame, times: Sequence[dt.datetime], zone: str = FEED_ZONE) -> DataFrame:
@@ -50,17 +54,14 @@ def request_plan(stations: DataFrame, times: Sequence[dt.datetime], zone: str =
     return changes if plans is None else plans.unionByName(changes)
 
 
-def http_transport(token: str | None = None, timeout: float = 30.0) -> Transport:
-    """A transport for ``fetch``: authenticated GET returning (status, body, error)."""
+def http_transport(timeout: float = 30.0) -> Transport:
+    """A transport for ``fetch``: GET returning (status, body, error)."""
     def get(url: str, headers: dict) -> tuple:
         import urllib.error
         import urllib.request
-        all_headers = {"Accept": "application/xml", **headers}
-        if token:
-            all_headers["Authorization"] = f"Bearer {token}"
+        request = urllib.request.Request(url, headers={"Accept": "application/xml", **headers})
         try:
-            with urllib.request.urlopen(urllib.request.Request(url, headers=all_headers),
-                                        timeout=timeout) as resp:
+            with urllib.request.urlopen(request, timeout=timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", errors="replace"), None
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", errors="replace"), None
@@ -69,33 +70,67 @@ def http_transport(token: str | None = None, timeout: float = 30.0) -> Transport
     return get
 
 
-def fetch(requests: DataFrame, base_url: str, transport: Transport | None = None,
-          partitions: int | None = None, requested_at: dt.datetime | None = None) -> DataFrame:
-    """Fetch every request (columns ``eva, feed, path`` and optional ``request_id``).
+@dataclass(frozen=True)
+class FetchPolicy:
+    """How one task treats the service: its request rate, and how often and how patiently it tries again."""
 
-    Returns one row per request with status, body and error; only status
-    200 carries a usable body, and failures stay as rows for monitoring.
+    attempts: int = 4
+    first_pause: float = 1.0
+    requests_per_second: float | None = None
+
+
+def patient(send: Transport, policy: FetchPolicy, clock: Callable[[], float] = time.monotonic,
+            sleep: Callable[[float], None] = time.sleep) -> Callable[[str, dict], tuple]:
+    """A transport that keeps to ``policy`` and returns (status, body, error, attempts).
+
+    Only outcomes that may pass are tried again: no answer, and the statuses of :data:`PASSING`.
+    Pauses double each time. An exception of ``send`` counts as no answer.
+    """
+    gap = 1 / policy.requests_per_second if policy.requests_per_second else 0.0
+    free_at = clock()
+
+    def get(url: str, headers: dict) -> tuple:
+        nonlocal free_at
+        for attempt in range(1, policy.attempts + 1):
+            if (wait := free_at - clock()) > 0:
+                sleep(wait)
+            free_at = clock() + gap
+            try:
+                status, body, error = send(url, headers)
+            except Exception as err:
+                status, body, error = None, None, f"{type(err).__name__}: {err}"
+            if attempt == policy.attempts or not (status is None or status in PASSING):
+                return status, body, error, attempt
+            free_at = max(free_at, clock() + policy.first_pause * 2 ** (attempt - 1))
+
+    return get
+
+
+def fetch(requests: DataFrame, base_url: str, transport: Transport | None = None, partitions: int | None = None,
+          token: str | None = None, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
+    """Fetch every request (columns ``eva, feed, path`` and optional ``request_id``) with the bearer ``token``.
+
+    A path may also be a whole url. Returns one row per request with its last status, body or
+    error, the time of that answer and the number of attempts; failures stay as rows.
     """
-    send = transport or http_transport()
-    base = base_url.rstrip("/")
-    stamp = requested_at or dt.datetime.now(dt.timezone.utc)
+    send, base = transport or http_transport(), base_url.rstrip("/")
+    headers = {"Authorization": f"Bearer {token}"} if token else {}
     if "request_id" not in requests.columns:
         requests = requests.withColumn("request_id", F.monotonically_increasing_id())
     cols = requests.select(F.col("request_id").cast("long"), F.col("eva").cast("long").alias("station_eva"),
                            "feed", "path")
     cols = cols.repartition(partitions or requests.sparkSession.sparkContext.defaultParallelism)
+    names = [field.split()[0] for field in RESPONSE_SCHEMA.split(", ")]
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        get = patient(send, policy)
         for batch in batches:
             out = []
             for rec in batch.itertuples(index=False):
-                url = f"{base}/{rec.path}"
-                status, body, error = send(url, {})
-                out.append((rec.request_id, rec.station_eva, rec.feed, url, pd.Timestamp(stamp),
-                            status, body, error))
-            yield pd.DataFrame(out, columns=["request_id", "station_eva", "feed", "url", "requested_at",
-                                             "status", "body", "error"]).astype(
-                {"status": "Int32", "request_id": "int64", "station_eva": "int64"})
+                url = rec.path if "://" in rec.path else f"{base}/{rec.path}"
+                status, body, error, attempts = get(url, headers)
+                out.append((rec.request_id, rec.station_eva, rec.feed, url, pd.Timestamp.now("UTC"), status, body, error, attempts))
+            yield pd.DataFrame(out, columns=names).astype({"status": "Int32", "request_id": "int64", "station_eva": "int64"})
 
     return cols.mapInPandas(run, RESPONSE_SCHEMA)
 

@@ -150,11 +150,77 @@ def test_fetch_keeps_every_outcome(spark):
     assert got == [(1, 200, None), (2, 404, None), (3, None, "Connection reset by peer")]
 
 
-def test_recorded_fetch_rebuilds_paths(spark, root):
-    rows = plans.feed_fetch(spark, root).collect()
-    assert len(rows) == duck(root).execute("SELECT count(*) FROM feed_responses").fetchall()[0][0]
+def test_fetch_sends_the_token_and_tries_again(spark, small_root):
+    # Made-up service: it wants a token and is busy at the first request of each url.
+    asked = {}
+
+    def transport(url, headers):
+        asked[url] = asked.get(url, 0) + 1
+        if headers.get("Authorization") != "Bearer made-up":
+            return 401, "", None
+        if asked[url] == 1:
+            return 503, "busy", None
+        if url.endswith("0"):
+            raise ValueError("cut off")
+        return 200, "<timetable/>", None
+
+    at, policy = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc), src.FetchPolicy(attempts=3, first_pause=0)
+    fetched = lambda token: plans.feed_fetch(spark, small_root, "https://feed.invalid/v1/", token, transport, [at], policy).collect()
+    rows = fetched("made-up")
+    stations = duck(small_root).execute("SELECT eva FROM stations").fetchall()
+    assert sorted(r.url for r in rows) == sorted(
+        f"https://feed.invalid/v1/{p}" for (eva,) in stations for p in (f"plan/{eva}/240301/02", f"rchg/{eva}"))
     for r in rows:
-        assert r.url.endswith(r.path)
+        assert (r.status, r.error, r.attempts) == ((None, "ValueError: cut off", 3) if r.url.endswith("0") else (200, None, 2))
+    assert {(r.status, r.attempts) for r in fetched(None)} == {(401, 1)}
+
+
+def test_pauses_and_rate_of_a_task():
+    now, answers = [0.0], iter([(None, None, "reset"), (503, "", None), (200, "x", None), (404, "", None), (200, "y", None)])
+    at = []
+
+    def send(url, headers):
+        at.append(now[0])
+        return next(answers)
+
+    get = src.patient(send, src.FetchPolicy(attempts=4, first_pause=2, requests_per_second=2), lambda: now[0],
+                      lambda pause: now.__setitem__(0, now[0] + pause))
+    assert [get("u", {}) for _ in range(3)] == [(200, "x", None, 3), (404, "", None, 1), (200, "y", None, 1)]
+    assert at == [0, 2, 6, 6.5, 7]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_missing_plan_hours(spark, scale):
+    root = data_root(scale)
+    requests = duck(root).execute("SELECT url, requested_at, request_id, station_eva, status, error, body FROM feed_responses WHERE feed = 'plan'").fetchall()
+    by_url = {}
+    for url, at, request_id, eva, status, error, body in requests:
+        outcome = "failed" if status != 200 else "malformed" if _parse(body) is None else "delivered"
+        by_url.setdefault(url, []).append((at, request_id, eva, outcome, status, error))
+    expected = {url: (len(tries), *max(tries, key=lambda t: t[:2])) for url, tries in by_url.items() if all(t[3] != "delivered" for t in tries)}
+    found = plans.missing_plan_hours(spark, root).collect()
+    assert len(found) == len(expected) > 0
+    for r in found:
+        attempts, at, _, eva, outcome, status, error = expected[r.url]
+        assert (r.attempts, r.station_eva, r.outcome, r.status, r.error) == (attempts, eva, outcome, status, error)
+        assert r.last_at == at.replace(tzinfo=None)
+    fetched = plans.refetch_missing_hours(spark, root, "https://feed.invalid", transport=lambda url, headers: (200, url, None)).collect()
+    assert sorted(r.url for r in fetched) == sorted(r.body for r in fetched) == sorted(expected)
+
+
+def test_one_delivery_removes_the_url(spark):
+    at = dt.datetime(2024, 3, 1)
+    rows = [(1, 5, "plan", "a", at, 500, None, None), (2, 5, "plan", "a", at, 200, "<timetable/>", None), (3, 5, "plan", "a", at, None, None, "reset"),
+            (4, 5, "plan", "b", at, 200, "<timetable", None), (5, 5, "plan", "b", at, 404, None, None), (6, 5, "rchg", "c", at, 500, None, None)]
+    responses = spark.createDataFrame(rows, "request_id long, station_eva long, feed string, url string, requested_at timestamp, status int, body string, error string")
+    assert [(r.url, r.attempts, r.outcome, r.status) for r in ops.missing_plan_hours(responses).collect()] == [("b", 2, "failed", 404)]
+
+
+def test_published_text_keeps_its_letters(spark):
+    # The text is decoded already, whatever encoding its declaration names.
+    body = '<?xml version="1.0" encoding="ISO-8859-1"?><timetable><s id="Köln"/></timetable>'
+    df = spark.createDataFrame([(1, "plan", 200, body)], "request_id long, feed string, status int, body string")
+    assert [r.key for r in ops.publish_feed_stops(df).collect()] == ["Köln"]
 
 
 def test_read_saved_response_files(spark, root):
