@@ -6,7 +6,7 @@ is absent, one message object, or an array of message objects (oldest
 first).  A value is accepted if it is one JSON object and nothing else
 (:func:`json_object`); other values land in a corrupt-record field instead of
 failing the job.  The branches ``tl`` and ``dp`` are decoded on their own, so a
-branch of another shape gives NULL fields, not a lost record.  ``m`` is kept as
+branch of another shape is NULL, not a lost record.  ``m`` is kept as
 raw JSON text and decoded as an array, which accepts both of its shapes.
 """
 
@@ -23,8 +23,6 @@ def _texts(*names: str) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
 
-PLAN_BRANCHES = {"tl": _texts("@f", "@c", "@n"), "dp": _texts("@pt")}
-CHANGE_BRANCHES = {"dp": _texts("@ct", "m")}
 
 MESSAGE = T.StructType([
     T.StructField("@id", T.StringType()),
@@ -89,20 +87,20 @@ def _decode(text: Column, names: list[str], branches: dict[str, T.StructType]) -
         top = lambda name: F.when(valid, found[0][name])
         return F.when(text.isNotNull(), F.struct(
             *[top(name).alias(name) for name in names],
-            *[F.from_json(top(name), fields, _STRICT).alias(name) for name, fields in branches.items()],
+            *[F.when(_starts_object(top(name)), F.from_json(top(name), fields, _STRICT)).alias(name) for name, fields in branches.items()],
             F.when(~valid, text).alias(CORRUPT)))
 
     return _first(F.from_json(padded, T.ArrayType(_texts(*names, *branches, CORRUPT)), _STRICT), record)
 
 
-def decode_plan(text: Column | str) -> Column:
-    """Plan record struct with ``_corrupt`` holding values that are not JSON objects."""
-    return _decode(_col(text), ["@id"], PLAN_BRANCHES)
+def decode_plan(text: Column | str, departure: tuple[str, ...] = ("@pt",)) -> Column:
+    """Plan record struct with ``_corrupt`` holding values that are not JSON objects; ``departure`` names the fields of ``dp``."""
+    return _decode(_col(text), ["@id"], {"tl": _texts("@f", "@c", "@n"), "dp": _texts(*departure)})
 
 
-def decode_change(text: Column | str) -> Column:
+def decode_change(text: Column | str, departure: tuple[str, ...] = ("@ct", "m")) -> Column:
     """Change record struct; ``dp.m`` stays raw JSON text whatever its shape."""
-    return _decode(_col(text), ["@id", "@eva"], CHANGE_BRANCHES)
+    return _decode(_col(text), ["@id", "@eva"], {"dp": _texts(*departure)})
 
 
 def message_list(m_raw: Column | str) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tardy.operators import current
 from tardy.operators import messages as ops
 from tardy.session import use_utc
 from tardy.sources import topics
@@ -73,6 +74,18 @@ def station_message_volume(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference statements (DuckDB) ------------------------------------------------
 
+def punctuality_to_station(spark: SparkSession, root: str) -> DataFrame:
+    """Punctuality of the departures towards every station that their planned route names."""
+    use_utc(spark)
+    return current.punctuality_to_station(plan_messages(spark, root), change_messages(spark, root))
+
+
+def cancellation_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Cancelled departures per train type, and how many of them pass as punctual by their delay."""
+    use_utc(spark)
+    return current.cancellation_rate(plan_messages(spark, root), change_messages(spark, root))
+
+
 TOPIC_PARTITION_STATS_SQL = """
 WITH m AS (
   SELECT topic, partition, "offset", timestamp, key,

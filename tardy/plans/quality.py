@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tardy.operators import quality as q
+from tardy.operators.forecast import forecast_accuracy as accuracy_of_forecasts
 from tardy.plans.sql import LATEST_PLANS_SQL, parse_time_sql
 from tardy.session import use_utc
 from tardy.sources.tables import changes, timetable
@@ -52,6 +53,12 @@ def change_lead_time(spark: SparkSession, root: str) -> DataFrame:
     return q.change_lead_time(timetable(spark, root), changes(spark, root))
 
 
+def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How far the departure announced two hours to zero minutes ahead differs from the final one."""
+    use_utc(spark)
+    return accuracy_of_forecasts(timetable(spark, root), changes(spark, root))
+
+
 def newest_changes(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The most recently staged change rows."""
     use_utc(spark)
@@ -132,6 +139,31 @@ WHERE {parse_time_sql('ch.ct')} IS NOT NULL AND {parse_time_sql('ch.ct')} <> p.p
 GROUP BY p.stop_id, p.pt, p.pt_instant
 """
 
+FORECAST_ACCURACY_SQL = f"""
+WITH p AS ({_PLAN_INSTANTS_SQL}),
+h AS (SELECT CAST(unnest([120, 60, 30, 15, 0]) AS INTEGER) AS horizon),
+ch AS (
+  SELECT ch.stop_id, p.pt_instant, ch.ingested_at, ch.ct, ch.code,
+         CAST(date_diff('second', p.pt, {parse_time_sql('ch.ct')}) AS DOUBLE) / 60 AS late
+  FROM changes ch JOIN p USING (stop_id) WHERE {parse_time_sql('ch.ct')} IS NOT NULL
+),
+final AS (
+  SELECT stop_id, late FROM ch
+  QUALIFY row_number() OVER (PARTITION BY stop_id ORDER BY ingested_at DESC, ct DESC, code DESC NULLS LAST) = 1
+),
+known AS (
+  SELECT horizon, stop_id, late FROM ch, h WHERE epoch_us(ingested_at) <= epoch_us(pt_instant) - CAST(horizon AS BIGINT) * 60000000
+  QUALIFY row_number() OVER (PARTITION BY horizon, stop_id ORDER BY ingested_at DESC, ct DESC, code DESC NULLS LAST) = 1
+),
+errors AS (
+  SELECT h.horizon, k.late IS NOT NULL AS announced, abs(coalesce(k.late, 0) - f.late) AS error
+  FROM final f CROSS JOIN h LEFT JOIN known k ON k.stop_id = f.stop_id AND k.horizon = h.horizon
+)
+SELECT horizon, count(*) AS stops, count(*) FILTER (WHERE announced) AS announced,
+       avg(CAST(error = 0 AS INTEGER)) AS exact_share, avg(CAST(error <= 5 AS INTEGER)) AS within_5_share, median(error) AS median_error
+FROM errors GROUP BY horizon
+"""
+
 NEWEST_CHANGES_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY ingested_at DESC NULLS LAST, stop_id ASC NULLS LAST,
        ct DESC NULLS LAST, code DESC NULLS LAST) AS INTEGER) AS rank, stop_id, ct, code, ingested_at
