@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tardy.llm.key_filter import flag_listed, key_filter
 from tardy.session import scratch_path
 
 #: Places that may share a phrase, and the bytes under one rolling hash.
@@ -216,6 +217,9 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     table = scratch_path(spark, "phrases")
     texts.mapInArrow(_parse(length), "doc bigint, first bigint, last bigint, common bigint, whole bigint").write.parquet(table)
     runs = spark.read.parquet(table).withColumn("place", F.xxhash64("doc", "first"))
+    # Most phrases occur once, and so do their strings: they need not be shuffled with their places.
+    recurring = key_filter(runs.groupBy("common").agg(F.count("*").alias("times")).filter("times > 1"), "common")
+    runs = flag_listed(runs, "common", recurring).filter("listed").drop("listed")
     kinds = runs.groupBy("common", "whole").agg(F.count("*").alias("times"), F.min("place").alias("witness"))
     # A phrase with several surroundings is open where they occur once; one witness stands for those that recur.
     several = kinds.groupBy("common").agg(F.count("*").alias("kinds")).filter("kinds > 1").withColumnRenamed("common", "phrase")
@@ -227,7 +231,8 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     judged = judged.filter("repeated or open").checkpoint()
 
     opened = judged.filter("open").groupBy(F.col("doc").alias("of")).agg(F.collect_list(F.struct("common", "first", "last", "kinds")).alias("open"))
-    excerpts = (texts.join(opened, F.col("doc") == F.col("of")).select("doc", "text", "open")
+    open_texts = flag_listed(texts, "doc", key_filter(judged.filter("open").select("doc"), "doc")).filter("listed")
+    excerpts = (open_texts.join(opened, F.col("doc") == F.col("of")).select("doc", "text", "open")
                 .mapInArrow(_cut(length), "common bigint, doc bigint, first bigint, kinds bigint, excerpt binary"))
     excerpts = excerpts.checkpoint()
     found = (excerpts.filter(F.col("kinds") <= PHRASE_EXCERPTS).repartition("common").sortWithinPartitions("common")
@@ -274,8 +279,10 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
 
     Removal can split a character, so ``kept`` is binary.
     """
-    spans = repeated_spans(documents, length).withColumnRenamed("doc", "of")
-    rows = documents.select("doc_id", "text", document_key().alias("doc")).join(spans, F.col("doc") == F.col("of"), "left")
+    spans = repeated_spans(documents, length).withColumnRenamed("doc", "of").checkpoint()
+    rows = flag_listed(documents.select("doc_id", "text", document_key().alias("doc")), "doc", key_filter(spans, "of"))
+    touched = rows.filter("listed").join(spans, F.col("doc") == F.col("of"), "left").select("doc_id", "text", "spans")
+    others = rows.filter("not listed").select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return rows.select("doc_id", "text", "spans").mapInArrow(
+    return touched.union(others).mapInArrow(
         _remove, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
