@@ -2,9 +2,11 @@
 
 For every language a suffix automaton accepts all substrings of a piece of labelled
 text. A document is parsed greedily into the longest phrases that occur in that text;
-a language that fits needs few phrases. Phrases are weighted by the bits that point to
-one in the labelled text, so texts of different lengths compare fairly, and the
+a language that fits needs few phrases. A phrase costs the bits that point to it in the
+labelled text, so texts of different lengths compare fairly, and those that spell out the
+letter which ended it, so that a language with hardly any text does not seem cheap. The
 language with the fewest bits wins (ties: the first in code point order).
+Labels whose text has no letters are left out.
 
 A NULL text, a text without letters and any text when nothing is labelled are ``und``
 with score 0. Whole texts are parsed, in blocks of :data:`BLOCK` characters.
@@ -131,15 +133,18 @@ def fit(documents: DataFrame, characters: int = 12_000) -> dict:
     """The parser: letter numbers, and spelling and phrase table of up to ``characters`` characters per language."""
     pieces = labelled_text(documents)
     numbers = letter_numbers(pieces)
+    letter_bits = np.log2(numbers.max() + 1)
     spellings, tables, bits = [], {}, []
     for lang, texts in sorted(pieces.items()):
         coded = [encode(text, numbers) for text in texts]
         share = -(-characters // len(coded))
         held = np.concatenate([c[:share] for c in coded] + [c[share:] for c in coded])[:characters]
+        if not (held != GAP).any():
+            continue
         spellings.append(spelling(held, max(FIRST_LETTER, numbers.max() + 1)))
         symbols = spellings[-1][held].ravel()
         tables[lang] = phrase_table(symbols[symbols != PAD].tolist())
-        bits.append(np.log2(len(held) + 1))
+        bits.append(np.log2(len(held) + 1) + letter_bits)
     return {"numbers": numbers, "spellings": spellings, "tables": tables, "bits": np.array(bits)}
 
 

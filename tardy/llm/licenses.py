@@ -5,7 +5,8 @@ spelling for words that licences spell in several ways and single blanks between
 The digest of an entire text is joined to the digests of known licences. Single lines
 that name a licence ("Released under the MIT License.") are recognised by digest too.
 
-NULL and empty texts have no licence. Repeated rows each get their result.
+NULL and empty texts have no licence. Repeated rows each get their result. Whole texts are
+read, however long they or their lines are.
 """
 
 from __future__ import annotations
@@ -25,11 +26,12 @@ WORDING = (r"notices?|holders?|holder's|owners?|owner's|ownership|laws?|licen[cs
 #: A part of a holder's name, or a year or address beside it.
 NAME = r"(?:\p{Lu}|[\d<\[(&-])\S*|(?i:and|of|the|by|for|de|van|von|der|et|al\.?|contributors|authors|others)[,.]?"
 #: A line that opens with a copyright word or sign and names a holder or year; and the rights line. "(c)" may also number a clause.
+#: The repeat over names is possessive (``++``): others take stack for every word and overflow on a very long line.
 COPYRIGHT_LINE = (
     r"(?m)^[^\p{L}\p{N}\n(©]*(?:(?i:portions[ \t]+(?:are[ \t]+)?)?(?:©[^\n]*"
     rf"|(?i:copyright)(?![\p{{L}}-])(?![ \t]*(?:$|[,;.)\"'”’](?![ \t]*(?:\d{{4}}|\(c\)))|(?i:{WORDING})\b))[^\n]*"
     r"|(?i:\(c\))[ \t]*(?:(?i:copyright|\(c\))|©|\d{4}|<|\[)[^\n]*"
-    rf"|(?i:\(c\))(?:[ \t]+(?:{NAME}))+[ \t]*|(?i:\(c\))(?:[ \t]+\S+){{1,6}}[ \t]+(?:19|20)\d\d[^\p{{L}}\n]*)"
+    rf"|(?i:\(c\))(?:[ \t]+(?:{NAME}))++[ \t]*|(?i:\(c\))(?:[ \t]+\S+){{1,6}}[ \t]+(?:19|20)\d\d[^\p{{L}}\n]*)"
     r"|(?i:all rights reserved)[^\p{L}\p{N}\n]*)$")
 #: Spellings that count as equal, after punctuation has become blanks.
 SPELLINGS = {

@@ -120,17 +120,20 @@ def score_quality(documents: DataFrame, sample: int = 20_000, keep_from: float =
     """``doc_id, votes, probability`` (labellers), ``score`` (scorer) and ``kept``, for every row.
 
     The votes of all documents are counted; at most 3^8 patterns reach the driver. The
-    scorer is fitted on about ``sample`` documents, those with the smallest hashes.
+    scorer is fitted on about ``sample`` documents, those with the smallest hashes of id and
+    text. Repeated rows count once there, so copies and shared ids neither crowd the sample nor empty it.
     """
     context = documents.sparkSession.sparkContext
     texts = documents.select("doc_id", "text")
     patterns = scan_texts(texts.select("text"), _votes_only, "votes string").groupBy("votes").count().collect()
     counts = {r["votes"]: r["count"] for r in patterns}
     good = fit_labellers(counts) if counts else {}
-    place = F.pmod(F.xxhash64(F.lit("quality"), "doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    chosen = scan_texts(texts.filter(place < sample / max(1, sum(counts.values()))), _with_shapes,
+    hashed = F.xxhash64(F.lit("quality"), "doc_id", "text")
+    different = texts.agg(F.approx_count_distinct(hashed)).first()[0]
+    place = F.pmod(hashed, F.lit(1 << 40)) / F.lit(float(1 << 40))
+    chosen = scan_texts(texts.filter(place < sample / max(1, different)).distinct(), _with_shapes,
                         "votes string, shapes array<bigint>, shares array<bigint>").collect()
-    chosen.sort(key=lambda r: str(r["doc_id"]))
+    chosen.sort(key=lambda r: (str(r["doc_id"]), r["votes"], r["shapes"], r["shares"]))
     weights = fit_scorer([(r["shapes"], [s / 1e9 for s in r["shares"]], good[r["votes"]]) for r in chosen])
     shared = context.broadcast((good, weights))
 

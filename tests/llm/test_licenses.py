@@ -46,3 +46,9 @@ def test_long_licences_are_found_by_their_full_text(spark):
     texts = [(folder / name).read_text(encoding="utf-8") for name in at_hand]
     found = {r["doc_id"]: r["license"] for r in licenses.scan_licenses(documents(spark, texts + [f"{t}\nand more" for t in texts])).collect()}
     assert [found[i] for i in range(2 * len(texts))] == [*at_hand.values()] + [None] * len(texts)
+
+
+def test_very_long_lines_are_read(spark):
+    long = ["(c) " + "Jane " * 100_000, "Copyright " + "Jane " * 100_000, "(c) " + "jane " * 100_000 + "2020"]
+    found = licenses.scan_licenses(documents(spark, [f"{line}\n\n{MIT}" for line in long])).collect()
+    assert {r["doc_id"]: r["license"] for r in found} == {0: "MIT", 1: "MIT", 2: None}

@@ -31,3 +31,11 @@ def test_odd_rows(spark):
     rows = {r["doc_id"]: r for r in quality.score_quality(docs).collect()}
     assert rows[0]["score"] == rows[1]["score"] == 0 and rows[2]["score"] == rows[3]["score"]
     assert quality.score_quality(docs.filter("doc_id < 0")).count() == 0
+
+
+def test_scorer_is_fitted_without_ids_and_among_many_copies(spark, small_root):
+    docs = spark.read.parquet(os.path.join(small_root, "documents.parquet"))
+    copies = docs.limit(1).crossJoin(spark.range(2000)).select(docs.columns)
+    for rows in (docs.withColumn("doc_id", F.lit(None).cast("bigint")), docs.union(copies)):
+        scores = quality.score_quality(rows, sample=50).agg(F.count_distinct("score"), F.min("score"), F.max("score")).first()
+        assert scores[0] > 50 and scores[1] < 0.4 and scores[2] > 0.6
