@@ -7,13 +7,15 @@ with kept parts is kept. It is found from the innermost blocks outwards.
 
 The trees are trained on generated pages whose main text is known: articles in many
 layouts among menus, headers, footers, side columns, adverts, notices, forms and
-reader comments, with random texts. NULL and empty pages give an empty text.
+reader comments, with random texts. Some articles have no block of their own, and some lie
+in forms, layout tables or blocks with misleading names. Repeated rows each get their text. NULL and empty pages give an empty text.
 """
 
 from __future__ import annotations
 
 import random
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +38,23 @@ SURROUNDINGS = [
 ]
 ARTICLES = ['<article>', '<main>', '<div class="content">', '<div id="article-body">', '<div class="post">', '<section class="entry-content">',
             '<div class="story">', '<div>', '<article class="post">', '<div itemprop="articleBody">']
+#: Names of layouts that hold the article although they speak of other parts.
+MISLEADING = ["has-sidebar", "layout-with-sidebar", "ad-free", "no-ads", "comments-enabled", "with-menu", "header-fixed", "sticky-footer", "search-open",
+              "comment-guide", "share-on", "privacy-report", "form-page", "related-left", "no-cookie-banner", "menu-story", "aspnetForm", "newsletter-text"]
 
 
 def _words(rng: random.Random, most: int) -> str:
     return " ".join("x" * rng.randint(1, 11) for _ in range(rng.randint(1, most)))
 
 
+def _misnamed(rng: random.Random, start: str) -> str:
+    """A start tag with one more name that speaks of another part."""
+    name = rng.choice(MISLEADING)
+    if 'class="' in start:
+        return start.replace('class="', f'class="{name} ')
+    return start.replace(">", f' {rng.choice(["class", "id"])}="{name}">', 1)
+
+
 def _closed(start: str, inside: str) -> str:
     return f"{start}{inside}</{start[1:].split()[0].rstrip('>')}>"
 
@@ -60,6 +73,11 @@ def _inside(rng: random.Random, kind: str) -> str:
     return rng.choice(["", "<p>", "<p>"]) + _words(rng, 30 if kind == "text" else 14)
 
 
+def _part(rng: random.Random, starts: list[str], kind: str) -> str:
+    start, inside = rng.choice(starts), _inside(rng, kind)
+    return _closed(start, inside.removeprefix("<p>") if start.startswith("<p") else inside)  # a paragraph ends the one around it
+
+
 def _article(rng: random.Random) -> str:
     """An article whose text consists of the letter m."""
     parts = [f"<h1>{_words(rng, 10)}</h1>"] * (rng.random() < 0.85)
@@ -73,23 +91,37 @@ def _article(rng: random.Random) -> str:
 
 def generated_page(rng: random.Random) -> str:
     """A page whose main text consists of the letter m and whose other text of the letter x."""
-    before = [_closed(rng.choice(starts), _inside(rng, kind)) for starts, kind in SURROUNDINGS[:6] if rng.random() < 0.45]
-    after = [_closed(rng.choice(starts), _inside(rng, kind)) for starts, kind in SURROUNDINGS[2:] if rng.random() < 0.45]
+    before = [_part(rng, starts, kind) for starts, kind in SURROUNDINGS[:6] if rng.random() < 0.45]
+    after = [_part(rng, starts, kind) for starts, kind in SURROUNDINGS[2:] if rng.random() < 0.45]
     rng.shuffle(before)
     body = _article(rng)
     if rng.random() < 0.35:
-        starts, kind = rng.choice(SURROUNDINGS[2:7])
-        inner = _closed(rng.choice(starts), _inside(rng, kind))
+        inner = _part(rng, *rng.choice(SURROUNDINGS[2:7]))
         cut = body.find("<p>", rng.randint(0, len(body)))
         body = f"{body[:cut]}{inner}{body[cut:]}" if cut > 0 and "<b>" not in body else body + inner
-    article = _closed(rng.choice(ARTICLES), body)
-    if rng.random() < 0.3:
-        article = _closed(rng.choice(['<div class="wrapper">', '<div id="page">', "<main>", "<div>"]), article + after.pop() if after else article)
-    return f"<html><head><title>{_words(rng, 5)}</title></head><body>{''.join(before)}{article}{''.join(after)}</body></html>"
-
-
-def fit_trees(spark: SparkSession, pages: int = 1000, trees: int = 12, depth: int = 5, seed: int = 7) -> list[np.ndarray]:
-    """Boosted trees as tables with a row per node: feature, threshold, left, right, value."""
+    # A few words in a misnamed block could as well be a notice.
+    long = body.count("m") > 400
+    misnamed = lambda start, chance: _misnamed(rng, start) if long and rng.random() < chance else start
+    if long and rng.random() < 0.2:
+        cut = body.find("<p>")
+        body = f"{body[:cut]}{_closed(_misnamed(rng, '<div>'), body[cut:])}" if cut >= 0 else body
+    article = body if long and rng.random() < 0.2 else _closed(misnamed(rng.choice(ARTICLES), 0.25), body)
+    if rng.random() < 0.4:
+        start = misnamed(rng.choice(['<div class="wrapper">', '<div id="page">', "<main>", "<div>", "<form>"]), 0.4)
+        article = _closed(start, article + after.pop() if after and rng.random() < 0.7 else article)
+    if rng.random() < 0.12:
+        side = _closed(rng.choice(["<td>", '<td class="menu">', '<td width="150">']), _inside(rng, "links"))
+        article = f"<table><tr>{side}<td>{article}</td></tr></table>"
+    everything = f"{''.join(before)}{article}{''.join(after)}"
+    if rng.random() < 0.08:
+        everything = _closed(misnamed("<form>", 0.5), everything)
+    body_tag = misnamed("<body>", 0.2)
+    return f"<html><head><title>{_words(rng, 5)}</title></head>{body_tag}{everything}</body></html>"
+
+
+@lru_cache(maxsize=1)
+def fit_trees(spark: SparkSession, pages: int = 2000, trees: int = 16, depth: int = 6, seed: int = 7) -> list[np.ndarray]:
+    """Boosted trees as tables with a row per node: feature, threshold, left, right, value. They are fitted once per session."""
     rng, rows = random.Random(seed), []
     for _ in range(pages):
         nodes, texts = parse(generated_page(rng))

@@ -47,7 +47,7 @@ NAME_GROUPS = [
 ]
 GROUP_OF = {word: i for i, words in enumerate(NAME_GROUPS) for word in words}
 FEATURES = ["tag", "depth", "children", "place", "places_left", "same_before", "text_size", "text_share", "link_share", "density", "runs",
-            "is_text", "own_good", "own_bad", "above_good", "above_bad", "above_kind"]
+            "is_text", "own_good", "own_bad", "above_good", "above_bad", "above_kind", "named_share", "named_links"]
 
 
 def parse(html: str) -> tuple[list[list], list[str]]:
@@ -117,7 +117,12 @@ def name_groups(attributes: str, known: dict[str, tuple[bool, int]]) -> tuple[bo
 
 
 def features(nodes: list[list], known: dict[str, tuple[bool, int]]) -> list[tuple]:
-    """One row of :data:`FEATURES` per node."""
+    """One row of :data:`FEATURES` per node.
+
+    ``named_share`` and ``named_links`` describe the innermost block, the node itself included, that
+    is named or tagged like a side part: its share of the page's text, and of links in its
+    text. They tell a side column from the layout that is named after having one.
+    """
     n = len(nodes)
     size, linked, runs, below, children = [0] * n, [0] * n, [0] * n, [1] * n, [0] * n
     for i in range(n - 1, -1, -1):
@@ -131,6 +136,7 @@ def features(nodes: list[list], known: dict[str, tuple[bool, int]]) -> list[tupl
             below[parent] += below[i]
             children[parent] += 1
     rows, depth, met, above, total = [], [0] * n, [0] * n, [(0, 0, 0)] * n, max(1, size[0])
+    named: list[tuple[float, float]] = [(-1.0, -1.0)] * n
     alike: dict[tuple[int, str], int] = {}
     for i, (parent, tag, attributes, _, _) in enumerate(nodes):
         good, bad = name_groups(attributes, known)
@@ -139,10 +145,13 @@ def features(nodes: list[list], known: dict[str, tuple[bool, int]]) -> list[tupl
             place, up = met[parent], above[parent]
             met[parent] += 1
             depth[i] = depth[parent] + 1
+            named[i] = named[parent]
+        if bad or kind >= 12:
+            named[i] = size[i] / total, linked[i] / max(1, size[i])
         before = alike.get((parent, tag), 0)
         alike[parent, tag] = before + 1
         above[i] = (max(up[0], good or kind == 3), up[1] or bad, max(up[2], kind if kind >= 12 else 0))
         rows.append((kind, depth[i], children[i], place, children[parent] - place - 1 if parent >= 0 else 0, before,
                      size[i], size[i] / total, linked[i] / max(1, size[i]), size[i] / below[i], runs[i],
-                     not tag, good, bad, *above[i]))
+                     not tag, good, bad, *above[i], *named[i]))
     return rows

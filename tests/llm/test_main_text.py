@@ -16,6 +16,17 @@ PAGES = [
      "News A long report of what went on in the town this week, told in full. It goes on with more sentences, and then it ends."),
     ("", ""), (None, ""),
 ]
+SENTENCES = [f"The {place} council met on Monday to talk about the new bridge, and it took a long time before all were heard."
+             for place in ("town", "city", "county", "village", "school", "port")]
+TEXT, MENU = "".join(f"<p>{s}</p>" for s in SENTENCES), '<ul><li><a href="/a">Home</a></li><li><a href="/b">News</a></li><li><a href="/c">Sport</a></li></ul>'
+#: The same article in layouts that lack a block for it or name other parts.
+LAYOUTS = [
+    "<body>{}</body>", '<body><nav>MENU</nav><article class="article comments-enabled">{}</article></body>',
+    '<body><div class="layout-with-sidebar"><article>{}</article></div></body>',
+    '<body><div class="layout-with-sidebar"><article>{}</article><div class="sidebar"><h3>More</h3>MENU</div></div><footer>2020</footer></body>',
+    '<body class="has-sidebar ad-free"><nav>MENU</nav><main>{}</main></body>', '<body><form id="aspnetForm"><div class="content">{}</div></form></body>',
+    '<body><main><div class="comment-guide">{}</div></main></body>', "<body><table><tr><td>MENU</td><td>{}</td></tr></table></body>",
+]
 
 
 def test_unclosed_blocks_end_by_rule():
@@ -58,3 +69,11 @@ def test_main_text_of_known_and_of_new_generated_pages(spark):
     for i, html in enumerate(made, len(PAGES)):
         exact += found[i] == " ".join(t for t in parse(html)[1] if "m" in t)
     assert exact / len(made) > 0.9
+
+
+def test_articles_without_a_block_or_below_misleading_names(spark):
+    rows = [(i, None, layout.replace("MENU", MENU).format(f"<h1>Head</h1>{TEXT}"), i) for i, layout in enumerate(LAYOUTS)]
+    table = spark.createDataFrame(rows, "page_id bigint, url string, html string, text int")
+    found = main_text.extract_main_text(table.union(table)).collect()
+    assert [r["page_id"] for r in found if r["text"] != " ".join(["Head", *SENTENCES])] == [] and len(found) == 2 * len(LAYOUTS)
+    assert main_text.extract_main_text(table.filter("page_id < 0")).count() == 0
