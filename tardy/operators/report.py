@@ -112,6 +112,25 @@ def report_rows(delays: DataFrame, start=None, end=None,
     return enrich(kept, keep_text_number)
 
 
+COUNT_KEYS = ("date", "hour", "c", "f", "delay")
+
+
+def report_counts(delays: DataFrame) -> DataFrame:
+    """How many report rows have each date, hour, type, class and delay: all that the charts need."""
+    pt = F.col("pt")
+    rows = delays.filter(pt.isNotNull()).select(pt.cast("date").alias("date"), F.hour(pt).cast("smallint").alias("hour"), "c", "f",
+                                                whole_minutes("delay").alias("delay"))
+    return rows.groupBy(*COUNT_KEYS).agg(F.count("*").alias("stops"))
+
+
+def adjusted_counts(counts: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """Counts after some rows came and others went; combinations without rows are left out."""
+    columns = [*COUNT_KEYS, "stops"]
+    gone = removed.withColumn("stops", -F.col("stops"))
+    every = counts.select(*columns).unionByName(added.select(*columns)).unionByName(gone.select(*columns))
+    return every.groupBy(*COUNT_KEYS).agg(F.sum("stops").alias("stops")).filter("stops <> 0")
+
+
 def detail_table(rows: DataFrame) -> DataFrame:
     """The nine display columns of every report row; nothing is deduplicated."""
     return rows.select(*DETAIL_COLUMNS)
