@@ -31,12 +31,13 @@ def _signature(tree: DataFrame) -> tuple:
 def _large_star(tree: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
     both = tree.union(tree.select("root", "node")).toDF("node", "other")
-    lowest = both.groupBy("node").agg(F.min("other").alias("low")).select("node", F.least("node", "low").alias("low"))
+    # Written before the join, so that Spark can split the neighbours of one node over several tasks.
+    lowest = both.groupBy("node").agg(F.min("other").alias("low")).select("node", F.least("node", "low").alias("low")).checkpoint()
     return both.filter("other > node").join(lowest, "node").select(F.col("other").alias("node"), F.col("low").alias("root"))
 
 
 def _small_star(tree: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    lowest = tree.groupBy("node").agg(F.min("root").alias("low"))
+    lowest = tree.groupBy("node").agg(F.min("root").alias("low")).checkpoint()
     moved = tree.join(lowest, "node").filter("root <> low").select(F.col("root").alias("node"), F.col("low").alias("root"))
     return moved.union(lowest.select("node", "low")).distinct()

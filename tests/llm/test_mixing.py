@@ -74,3 +74,21 @@ def test_a_source_is_numbered_in_many_parts(spark):
     for r in placed:
         assert r["start"] == at
         at += r["size"]
+
+
+def test_every_stretch_of_the_mix_holds_the_shares(spark):
+    sized = spark.createDataFrame([(i, source, 50, i, i * 7919 % 997) for source, rows in (("a", 600), ("b", 300), (None, 100)) for i in range(rows)],
+                                  "doc_id bigint, source string, size bigint, text_hash bigint, place bigint")
+    targets = mixing.source_targets(sized.groupBy("source").agg({"size": "sum"}).toDF("source", "source_size"), [1.0, 2.0, 1.0]).checkpoint()
+    wanted = {r["source"]: r["target"] for r in targets.collect()}
+    schedule = mixing.mix_schedule(mixing.lay_out(sized), targets)
+    found = schedule.selectExpr("source", "floor(position * 20) as part", "words").groupBy("source", "part").sum("words").collect()
+    assert len(found) == 60 and all(abs(words - wanted[source] / 20) < 0.15 * wanted[source] / 20 + 64 for source, _, words in found)
+
+
+def test_mixed_documents_come_in_the_order_of_the_mix(spark):
+    rng = random.Random(8)
+    docs = documents(spark, [prose(rng, 40) for _ in range(300)])
+    order = [r["source"] for r in mixing.mixed_documents(docs, [1.0, 2.0, 3.0]).collect()]
+    shares = [[order[at:at + 60].count(source) for source in ("s0", "s1", "s2")] for at in range(0, 240, 60)]
+    assert all(abs(n - want) <= 9 for part in shares for n, want in zip(part, (10, 20, 30)))
