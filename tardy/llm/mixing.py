@@ -118,7 +118,7 @@ def mix_schedule(laid: DataFrame, targets: DataFrame) -> DataFrame:
     counts = slots.groupBy(F.col("source").alias("counted")).agg(F.count("*").alias("slots"))
     sources = targets.join(counts, F.col("source").eqNullSafe(F.col("counted"))).select(
         F.col("source").alias("of_source"), "source_size", F.round("target").cast("long").alias("wanted"),
-        (F.round("target") / F.col("slots")).alias("width"), "slots")
+        (F.round("target") / F.col("slots")).alias("width"), "slots").checkpoint()  # written, so that Spark can split a large source
     # Places are counted over all passes through a source; block number k ends where the next one starts.
     edge = lambda k: F.round(k * F.col("width")).cast("long")
     around = F.sequence(F.greatest(F.lit(0), F.floor(F.col("from") / F.col("width")) - 1),
