@@ -1,10 +1,13 @@
-"""Tables derived from staging and history that later runs build on: announcement periods and report counts."""
+"""Tables derived from staging and history that later runs build on: announcement periods, report counts and the late-risk model."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tardy.operators import periods, report
+from tardy.operators import periods, report, risk
 from tardy.operators import tables as ops
 from tardy.session import scratch_path, use_utc
 from tardy.sources import history, store
@@ -58,6 +61,20 @@ def refresh_report_counts(spark: SparkSession, root: str, folder: str | None = N
     return store.read(spark, counts)
 
 
+def late_risk(spark: SparkSession, root: str, cutoff: dt.datetime = dt.datetime(2024, 1, 1), table: str | None = None) -> DataFrame:
+    """The chance that each departure planned at or after ``cutoff`` leaves more than five minutes late.
+
+    The model is learned from the departures before ``cutoff`` and saved in ``table`` (default: a new
+    one). A table that already has a model is used as it is, without learning again.
+    """
+    use_utc(spark)
+    table = table or f"{scratch_path(spark, 'late-risk')}/model"
+    if store.latest_snapshot(spark, table) is None:
+        store.write(risk.learn_late_risk(delays(spark, root), cutoff), table)
+    planned = delays(spark, root).filter(F.col("pt") >= F.lit(cutoff).cast("timestamp_ntz"))
+    return risk.late_risk(planned, store.read(spark, table))
+
+
 REPORT_COUNTS_SQL = """
 SELECT CAST(pt AS DATE) AS date, CAST(hour(pt) AS SMALLINT) AS hour, c, f, CAST(trunc(coalesce(delay, 0)) AS BIGINT) AS delay, count(*) AS stops
 FROM delays WHERE pt IS NOT NULL GROUP BY ALL

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tardy.operators import current
+from tardy.operators import fields
 from tardy.operators import messages as ops
 from tardy.session import use_utc
 from tardy.sources import topics
@@ -86,6 +87,12 @@ def cancellation_rate(spark: SparkSession, root: str) -> DataFrame:
     return current.cancellation_rate(plan_messages(spark, root), change_messages(spark, root))
 
 
+def message_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every field that the messages of each topic hold, with its kinds, and since when."""
+    use_utc(spark)
+    return fields.message_fields(all_messages(spark, root))
+
+
 TOPIC_PARTITION_STATS_SQL = """
 WITH m AS (
   SELECT topic, partition, "offset", timestamp, key,

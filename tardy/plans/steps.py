@@ -23,7 +23,7 @@ from tardy.operators.nested import nested_project as project_paths
 from tardy.operators.nested import struct_expand as expand_struct
 from tardy.plans.messages import all_messages, change_messages, plan_messages
 from tardy.plans.sql import LATEST_CHANGE_SQL, LATEST_PLANS_SQL, parse_time_sql, whole_number_sql
-from tardy.session import scratch_path, use_utc
+from tardy.session import checkpoint_root, scratch_path, use_utc
 from tardy.sources import documents as doc_src
 from tardy.sources import store, topics
 from tardy.streaming.joins import covering_delay
@@ -262,9 +262,11 @@ def stage_overwrite(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyed_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The history with the computed delays upserted (lazy, nothing written)."""
+    """The history with the computed delays upserted (the stored table stays as it is)."""
     use_utc(spark)
-    updates = delay_ops.compute_delays(timetable(spark, root), changes(spark, root))
+    checkpoint_root(spark)
+    # The key check and the result both read the updates.
+    updates = delay_ops.compute_delays(timetable(spark, root), changes(spark, root)).checkpoint()
     return table_ops.keyed_upsert(delays(spark, root), updates)
 
 
