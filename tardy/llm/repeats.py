@@ -8,12 +8,14 @@ at the same phrase, and consecutive places share one phrase.
 
 * A phrase start that occurs once rules out all its places.
 * Places whose whole surroundings occur again, as inside copies, are repeated together.
-* What is left, the borders of copied passages, is ordered phrase by phrase: the
-  excerpts of a phrase come together and equal strings among them are found.
+* What is left, the borders of copied passages, forms the dictionary: the distinct
+  surroundings of each phrase. A suffix array of them puts equal strings side by side.
 
-So the sorting a suffix array of the corpus would do is confined to the places where
-its outcome is open, and to the first ``length`` bytes of a suffix. Strings are compared
-by 64-bit polynomial fingerprints; the places ruled in together match in two of them.
+Phrases overlap by ``length`` bytes, so every string lies whole in the surroundings of its
+phrase. Suffixes that agree in ``length`` bytes are repeats in any order, which is why the
+suffix array stops there and needs no second one over the sequence of phrases. The places
+ruled in together match in two 64-bit polynomial fingerprints, and so do the strings of a
+phrase with more than ``PHRASE_EXCERPTS`` surroundings, which are counted as single rows.
 
 NULL and short texts lose nothing. Equal rows are documents of their own and hence
 repeats of each other.
@@ -135,28 +137,46 @@ def _runs(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.concatenate(([False], flags, [False])).astype(np.int8))).reshape(-1, 2)
 
 
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """The place of each key among the distinct ones."""
+    order = np.argsort(keys)
+    ranks = np.empty(len(keys), np.uint64)
+    ranks[order] = np.concatenate(([0], np.cumsum(keys[order[1:]] != keys[order[:-1]])))
+    return ranks
+
+
+def suffix_array(data: bytes, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """``places`` in the order of the ``length`` bytes (8 or more) that follow them, and which equal the one before.
+
+    Prefix doubling: the ranks of strings give those of strings up to twice as long.
+    """
+    keys = np.frombuffer(data, np.uint8).astype(np.uint64)
+    for width in (1, 2, 4):
+        keys = (keys[:-width] << np.uint64(8 * width)) | keys[width:]
+    ranks, width, size = _ranks(keys), 8, np.uint64(len(data))
+    while 2 * width < length:
+        ranks = _ranks(ranks[:-width] * size + ranks[width:])
+        width *= 2
+    keys = ranks[places] * size + ranks[places + length - width]
+    order = np.argsort(keys, kind="stable")
+    return places[order], np.concatenate(([False], keys[order[1:]] == keys[order[:-1]]))[:len(places)]
+
+
 def _compare(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Repeated strings among excerpts that arrive sorted by phrase; a phrase is compared as a whole."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rolling, held, size, phrase = None, [], 0, None
+        held, size, phrase = [], 0, None
 
         def compared() -> pa.RecordBatch:
-            nonlocal rolling
-            if rolling is None or len(rolling.power) <= size:
-                rolling = RollingHash(max(size, 2 * PART))
-            rolling.load(b"".join(excerpt for _, _, excerpt in held))
             sizes = np.array([len(excerpt) for _, _, excerpt in held])
             starts = np.cumsum(sizes) - sizes
             inside = np.ones(size, bool)
             for back in range(1, length):
                 inside[starts + sizes - back] = False
-            places = np.flatnonzero(inside)
-            prints = rolling.parts(places, places + length)
-            order = np.argsort(prints, kind="stable")
-            same = prints[order[1:]] == prints[order[:-1]]
+            ordered, same = suffix_array(b"".join(excerpt for _, _, excerpt in held), np.flatnonzero(inside), length)
             again = np.zeros(size, bool)
-            again[places[order[1:][same]]] = again[places[order[:-1][same]]] = True
-            runs = _runs(again & inside)
+            again[ordered[same]] = again[ordered[:-1][same[1:]]] = True
+            runs = _runs(again)
             owner = np.searchsorted(starts, runs[:, 0], side="right") - 1
             move = np.array([first for _, first, _ in held], np.int64)[owner] - starts[owner]
             docs = np.array([doc for doc, _, _ in held], np.int64)[owner]

@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from tardy.llm import repeats
@@ -46,6 +47,18 @@ def test_removes_exactly_the_repeated_bytes(spark, monkeypatch, phrase_excerpts)
         assert rows[i]["n_bytes"] - rows[i]["n_removed"] == len(kept)
 
 
+@pytest.mark.parametrize("length", [8, 9, 16, 31, 400])
+def test_suffix_array_orders_strings_as_sorting_does(length):
+    rng = random.Random(length)
+    data = bytes(rng.choice(b"ab") for _ in range(700)) + b"\xff" * 450 + bytes(700) + prose(rng, 60).encode()
+    places = np.array(sorted(rng.sample(range(len(data) - length + 1), 600)))
+    ordered, same = repeats.suffix_array(data, places, length)
+    strings = [data[at:at + length] for at in ordered]
+    assert sorted(ordered) == list(places) and strings == sorted(strings)
+    assert list(same) == [i > 0 and strings[i] == strings[i - 1] for i in range(len(strings))]
+    assert [len(found) for found in repeats.suffix_array(data, places[:0], length)] == [0, 0]
+
+
 def test_long_texts_are_parsed_in_parts(spark, monkeypatch):
     monkeypatch.setattr(repeats, "PART", 3000)
     texts = corpus(6)
