@@ -148,18 +148,27 @@ def _ranks(keys: np.ndarray) -> np.ndarray:
 def suffix_array(data: bytes, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """``places`` in the order of the ``length`` bytes (8 or more) that follow them, and which equal the one before.
 
-    Prefix doubling: the ranks of strings give those of strings up to twice as long.
+    The ranks of strings give those of strings up to three times as long, or twice, if three ranks exceed 64 bits.
     """
     keys = np.frombuffer(data, np.uint8).astype(np.uint64)
     for width in (1, 2, 4):
         keys = (keys[:-width] << np.uint64(8 * width)) | keys[width:]
-    ranks, width, size = _ranks(keys), 8, np.uint64(len(data))
-    while 2 * width < length:
-        ranks = _ranks(ranks[:-width] * size + ranks[width:])
-        width *= 2
-    keys = ranks[places] * size + ranks[places + length - width]
-    order = np.argsort(keys, kind="stable")
-    return places[order], np.concatenate(([False], keys[order[1:]] == keys[order[:-1]]))[:len(places)]
+    width = 8
+    while True:
+        ranks = _ranks(keys)
+        distinct = int(ranks.max()) + 1
+        parts = 3 if distinct ** 3 < 1 << 64 else 2
+        if parts * width >= length:
+            # The parts of whole strings may overlap; only the places need them.
+            keys = ranks[places]
+            for part in range(1, parts):
+                keys = keys * np.uint64(distinct) + ranks[places + min(part * width, length - width)]
+            order = np.argsort(keys, kind="stable")
+            return places[order], np.concatenate(([False], keys[order[1:]] == keys[order[:-1]]))[:len(places)]
+        keys = ranks[:len(ranks) - (parts - 1) * width]
+        for part in range(1, parts):
+            keys = keys * np.uint64(distinct) + ranks[part * width:][:len(keys)]
+        width *= parts
 
 
 def _compare(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
