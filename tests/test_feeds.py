@@ -274,3 +274,23 @@ def test_publishing_reports_malformed_bodies(spark, root):
     malformed = {r[0] for r in written.filter(written.topic == ops.MALFORMED_TOPIC).select("request_id").collect()}
     assert malformed == {rid for rid, _, _, status, body, _ in _responses(root) if status == 200 and body is not None and _parse(body) is None}
     assert written.count() == published.count() + len(malformed)
+
+
+def test_stops_are_handed_on_in_small_pieces():
+    import pyarrow as pa
+    body = "<timetable>" + "".join(f'<s id="{i}"><dp l="{"x" * 1000}"/></s>' for i in range(2000)) + "</timetable>"
+    read = []
+
+    def batches():
+        for request in range(4):
+            read.append(request)
+            yield pa.RecordBatch.from_pydict({"request_id": [request] * 2, "topic": ["changes"] * 2, "body": [body, "<timetable>"]})
+
+    pieces = ops._split_bodies(batches())
+    first = next(pieces)
+    assert read == [0] and first.nbytes < 2 * ops.PIECE
+    rest = list(pieces)
+    assert max(piece.nbytes for piece in rest) < 2 * ops.PIECE
+    rows = [row for piece in [first, *rest] for row in piece.to_pylist()]
+    assert [(r["request_id"], r["key"]) for r in rows if not r["malformed"]] == [(n, str(i)) for n in range(4) for i in range(2000)]
+    assert [r["request_id"] for r in rows if r["malformed"]] == [0, 1, 2, 3]
