@@ -41,3 +41,15 @@ def test_a_line_must_be_frequent_for_its_host(spark):
     texts = [f"{greeting}\n{prose(rng, 5)}" for _ in range(30)] + [prose(rng, 2) for _ in range(300)]
     kept = lambda share: line_rules.apply_rules(documents(spark, texts, source="h"), most_share=share).filter("kept").count()
     assert (kept(0.05), kept(0.15)) == (0, 30)
+
+
+def test_frequent_lines_leave_the_text_and_the_rest_is_judged(spark):
+    rng = random.Random(4)
+    menu = prose(rng, 30)
+    articles = [prose(rng, 40) for _ in range(25)] + [prose(rng, 60), f"{prose(rng, 60)}\n\n{prose(rng, 3)}"]
+    texts = [f"{menu}\n{article}" for article in articles] + [None, prose(rng, 60)]
+    found = {r["doc_id"]: r for r in line_rules.apply_rules(documents(spark, texts, source="h")).collect()}
+    assert [found[i]["text"] for i in range(len(texts))] == articles + texts[-2:]
+    # With its menu an article of 40 words has over 50, and loses less than half of them.
+    assert not any(found[i]["base_failed"] or found[i]["kept"] for i in range(25))
+    assert [found[i]["kept"] for i in range(25, 29)] == [True, True, False, True]
