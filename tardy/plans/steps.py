@@ -23,7 +23,7 @@ from tardy.operators.nested import nested_project as project_paths
 from tardy.operators.nested import struct_expand as expand_struct
 from tardy.plans.messages import all_messages, change_messages, plan_messages
 from tardy.plans.sql import LATEST_CHANGE_SQL, LATEST_PLANS_SQL, parse_time_sql, whole_number_sql
-from tardy.session import checkpoint_root, scratch_path, use_utc
+from tardy.session import checkpoint_root, scratch_path, small_batches, use_utc
 from tardy.sources import documents as doc_src
 from tardy.sources import store, topics
 from tardy.streaming.joins import covering_delay
@@ -85,7 +85,8 @@ def kafka_json_sink(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "published")
     messages = publish_feed_stops(read_table(spark, root, "feed_responses")).select(
         F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"), "topic")
-    messages.write.partitionBy("topic").parquet(out)
+    with small_batches(spark):
+        messages.write.partitionBy("topic").parquet(out)
     return spark.read.parquet(out).select(F.col("key").cast("string").alias("key"),
                                           F.col("value").cast("string").alias("value"), "topic")
 

@@ -6,6 +6,7 @@ import pytest
 
 from tardy.operators import feeds as ops
 from tardy.plans import feeds as plans
+from tardy.plans import steps
 from tardy.sources import feeds as src
 
 from .conftest import assert_same_rows, data_root, duck
@@ -294,3 +295,21 @@ def test_stops_are_handed_on_in_small_pieces():
     rows = [row for piece in [first, *rest] for row in piece.to_pylist()]
     assert [(r["request_id"], r["key"]) for r in rows if not r["malformed"]] == [(n, str(i)) for n in range(4) for i in range(2000)]
     assert [r["request_id"] for r in rows if r["malformed"]] == [0, 1, 2, 3]
+
+
+@pytest.mark.parametrize("publish", [plans.publish_feed_stops, steps.kafka_json_sink])
+def test_publishing_takes_bodies_in_small_batches(spark, tmp_path, monkeypatch, publish):
+    import pyarrow as pa
+
+    def count_rows(batches):
+        for batch in batches:
+            row = {"request_id": 0, "position": 1, "topic": "changes", "key": None, "value": str(batch.num_rows), "malformed": False}
+            yield pa.RecordBatch.from_pylist([row], pa.schema(list(ops.SPLIT.items())))
+
+    monkeypatch.setattr(ops, "_split_bodies", count_rows)
+    responses = spark.range(400).selectExpr("id as request_id", "'rchg' as feed", "200 as status", "repeat('x', 65536) as body")
+    responses.coalesce(1).write.parquet(f"{tmp_path}/feed_responses.parquet")
+    batch_size = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    rows = [int(r.value) for r in publish(spark, str(tmp_path)).collect()]
+    assert sum(rows) == 400 and max(rows) * 65536 < 8 << 20
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == batch_size
