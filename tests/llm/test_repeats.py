@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -59,6 +59,18 @@ def test_suffix_array_orders_strings_as_sorting_does(length):
     assert [len(found) for found in repeats.suffix_array(data, places[:0], length)] == [0, 0]
 
 
+def test_borders_are_ordered_by_their_triggers_alone(monkeypatch):
+    texts = [text.encode() for text in corpus(7) if text and len(text.encode()) >= 400]
+    docs, first, last, _, _ = repeats.phrases([(i, 0, text) for i, text in enumerate(texts)], 400, repeats.RollingHash(200_000))
+    excerpts = [texts[doc][low:high + 400] for doc, low, high in zip(docs, first, last)]
+    ordered, suffix_array = [], repeats.suffix_array
+    monkeypatch.setattr(repeats, "suffix_array", lambda data, places, length: ordered.append(len(places)) or suffix_array(data, places, length))
+    found = [(docs[i], first[i] + at) for i, low, high in zip(*repeats.repeated_places(excerpts, 400)) for at in range(low, high + 1)]
+    times = Counter(text[at:at + 400] for text in texts for at in range(len(text) - 399))
+    assert sorted(found) == [(i, at) for i, text in enumerate(texts) for at in range(len(text) - 399) if times[text[at:at + 400]] > 1]
+    assert ordered == [len(excerpts)] * 2
+
+
 def test_long_texts_are_parsed_in_parts(spark, monkeypatch):
     monkeypatch.setattr(repeats, "PART", 3000)
     texts = corpus(6)
